@@ -81,7 +81,7 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v.to_integral_value() else v
     if isinstance(v, dt.datetime):
@@ -92,7 +92,16 @@ def _canon(v):
 
 
 def _sort_key(row):
-    return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in row)
+    return tuple(
+        (v is None, type(v).__name__, float(f"{v:.6g}") if isinstance(v, float) else (v if v is not None else 0))
+        for v in row
+    )
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df):
@@ -114,4 +123,6 @@ def assert_same_rows(df, sql: str, root: str, ordered: bool = False):
         want = sorted(want, key=_sort_key)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first differing row:\n spark {g}\n sql   {w}"
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), (
+            f"first differing row:\n spark {g}\n sql   {w}"
+        )
