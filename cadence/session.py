@@ -32,28 +32,37 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs.
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Uses the folder the cluster names in ``spark.checkpoint.dir`` (or one set on
-    the context).  Only when neither is set - a local or test session - does it
-    fall back to a folder under the session's warehouse directory.
+    Job outputs and progress state live under it, so they outlive one
+    application.  Only when the setting is absent - a local or test session -
+    does this fall back to the context's checkpoint folder, or to a folder under
+    the session's warehouse directory.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+    return warehouse.rstrip("/") + "/_checkpoints"
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint()`` has a reliable folder; returns it."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        configured = warehouse.rstrip("/") + "/_checkpoints"
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(shared_root(spark))
+    return sc.getCheckpointDir() or shared_root(spark)
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for a job's outputs inside the shared checkpoint area."""
-    base = checkpoint_dir(spark).rstrip("/")
+    """A folder for a job's outputs and state inside the shared folder."""
+    base = shared_root(spark)
     return "/".join([base, "cadence", *[p.strip("/") for p in parts if p]])
 
 
