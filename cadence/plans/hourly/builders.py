@@ -26,9 +26,13 @@ def _user_int(c: str = "userId"):
     return col.try_cast("int")
 
 
-def build_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every play left-joined to all catalog records with equal title, artist name and rounded length."""
+def build_songplays(log: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every play left-joined to all catalog records with equal title, artist name and rounded length.
+
+    ``keep`` names extra log columns carried through to the output (after the fact columns).
+    """
     plays = filter_plays(log).select(
+        *keep,
         epoch_ms_to_second("ts").alias("start_time"),
         _user_int().alias("userid"),
         "level",
@@ -56,7 +60,7 @@ def build_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     joined = plays.join(cat, cond, "left")
     return joined.select(
         md5_key("sessionid", "start_time").alias("playid"),
-        "start_time", "userid", "level", "songid", "artistid", "sessionid", "location", "user_agent",
+        "start_time", "userid", "level", "songid", "artistid", "sessionid", "location", "user_agent", *keep,
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cadence.operators.quality import Check, enforce_checks, key_violations, null_count, reject_reason, run_checks
 from cadence.plans.hourly.builders import build_artists, build_songplays, build_songs, build_time, build_users
 from cadence.plans.staging.logs import as_wire_columns, stage_hourly
-from cadence.session import configure, input_tag, work_dir
+from cadence.session import configure, fresh_dir, input_tag
 from cadence.sinks.files import write_parquet
 from cadence.sinks.tables import TableSpec, create_tables
 from cadence.sources import tables
@@ -93,8 +93,8 @@ def run_refresh(
 def hourly_refresh(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Run one refresh on an input folder; returns the songplays table after the run."""
     configure(spark)
-    tag = input_tag(root)
-    output = output or work_dir(spark, "hourly_refresh", tag)
+    output = output or fresh_dir(spark, "hourly_refresh", input_tag(root))
+    tag = input_tag(output)
     namespace = f"cadence_hourly_{tag}"
     run_refresh(
         spark, tables.log_lines(spark, root), tables.json_paths(spark, root), tables.song_catalog(spark, root),

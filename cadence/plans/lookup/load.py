@@ -14,7 +14,7 @@ from cadence.plans.lookup.builders import (
     build_song_library,
     build_user_library,
 )
-from cadence.session import configure, input_tag, work_dir
+from cadence.session import configure, fresh_dir, input_tag
 from cadence.sinks.files import read_csv_quoted, write_csv_quoted
 from cadence.sinks.tables import default_buckets, write_clustered
 
@@ -61,8 +61,8 @@ def run_lookup(spark: SparkSession, raw: DataFrame, output: str, namespace: str)
 def lookup_load(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Run the lookup job on an input folder; returns the consolidated rows read back from the CSV."""
     configure(spark)
-    tag = input_tag(root)
-    output = output or work_dir(spark, "lookup_load", tag)
+    output = output or fresh_dir(spark, "lookup_load", input_tag(root))
+    tag = input_tag(output)
     from cadence.sources import tables
 
     result = run_lookup(spark, tables.event_csv(spark, root), output, f"cadence_lookup_{tag}")

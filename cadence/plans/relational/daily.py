@@ -12,7 +12,7 @@ from cadence.operators.quality import rule_violations
 from cadence.operators.select import filter_plays
 from cadence.plans.relational.builders import ARRIVAL, build_artists, build_songs, build_users, match_plays
 from cadence.plans.relational.load import SPECS
-from cadence.session import configure, input_tag, work_dir
+from cadence.session import configure, fresh_dir, input_tag
 from cadence.sources import tables
 
 USER_COLUMNS = ("user_id", "first_name", "last_name", "gender", "level")
@@ -56,7 +56,7 @@ def apply_daily_upserts(spark: SparkSession, log: DataFrame, target: str, days_p
 def users_daily_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The users table after applying every day of the log as keyed upserts, in day order."""
     configure(spark)
-    target = target or work_dir(spark, "users_daily_upsert", input_tag(root))
+    target = target or fresh_dir(spark, "users_daily_upsert", input_tag(root))
     return apply_daily_upserts(spark, tables.listen_log(spark, root), target)
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.plans.staging.logs import lines_for_run, stage_hourly
-from cadence.session import input_tag, work_dir
+from cadence.session import fresh_dir, input_tag
 
 
 def stage_run(
@@ -20,10 +20,10 @@ def stage_run(
 ) -> DataFrame:
     """Empty the staging table, stage the run date's files into it, quarantine their malformed lines.
 
-    Returns the staging table as stored.  ``target`` defaults to a folder in the
-    shared work area keyed by the input ``source``.
+    Returns the staging table as stored.  ``target`` defaults to a new folder in
+    the shared work area.
     """
-    base = target or work_dir(spark, "stage_log_for_run", input_tag(source))
+    base = target or fresh_dir(spark, "stage_log_for_run", input_tag(source))
     if run_date is None:
         selected = lines.limit(0)
     else:

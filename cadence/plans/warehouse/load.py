@@ -24,7 +24,7 @@ from cadence.plans.warehouse.builders import (
     build_users,
     stage_catalog,
 )
-from cadence.session import configure, input_tag, work_dir
+from cadence.session import configure, fresh_dir, input_tag
 from cadence.sinks.files import write_parquet, write_sorted
 from cadence.sinks.tables import default_buckets, write_clustered
 from cadence.sources import tables
@@ -90,8 +90,8 @@ def run_warehouse(
 def warehouse_load(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Run the warehouse job on an input folder; returns the songplays table after the load."""
     configure(spark)
-    tag = input_tag(root)
-    output = output or work_dir(spark, "warehouse_load", tag)
+    output = output or fresh_dir(spark, "warehouse_load", input_tag(root))
+    tag = input_tag(output)
     result = run_warehouse(
         spark,
         tables.log_lines(spark, root),
