@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,14 +21,6 @@ from pyspark.sql import types as T
 from cadence.session import checkpoint_dir
 
 
-def _same(a, b) -> bool:
-    if a is None or b is None or (isinstance(a, float) and pd.isna(a)) or (isinstance(b, float) and pd.isna(b)):
-        return (a is None or (isinstance(a, float) and pd.isna(a))) and (
-            b is None or (isinstance(b, float) and pd.isna(b))
-        )
-    return a == b
-
-
 def previous_in_order(
     df: DataFrame,
     group: Sequence[str],
@@ -56,7 +47,16 @@ def previous_in_order(
         + [T.StructField(name, value_type, True), T.StructField("__head", T.BooleanType(), False)]
     )
 
+    # The scan runs in Python workers; it refers to nothing of this package, so workers
+    # need only pandas, not this library, on their path.
     def scan(batches):
+        import pandas as pd
+
+        def same(a, b) -> bool:
+            a_null = a is None or (isinstance(a, float) and pd.isna(a))
+            b_null = b is None or (isinstance(b, float) and pd.isna(b))
+            return a_null and b_null if (a_null or b_null) else a == b
+
         last_group = None
         last_value = None
         started = False
@@ -72,8 +72,8 @@ def previous_in_order(
                     head.append(True)
                     started = True
                 else:
-                    same = all(_same(a, b) for a, b in zip(g, last_group))
-                    prev.append(last_value if same else None)
+                    same_group = all(same(a, b) for a, b in zip(g, last_group))
+                    prev.append(last_value if same_group else None)
                     head.append(False)
                 last_group, last_value = g, v
             pdf = pdf.copy()

@@ -3,7 +3,9 @@
 Partitioned writes shuffle on the partition columns plus a small hash salt:
 without the salt every row of one partition value (a busy year, say) would be
 written by a single task; with it, a value is spread over up to ``salt`` tasks
-and files.
+and files.  The shuffle names its partition count explicitly, so adaptive
+execution does not coalesce it into a few tasks that would then open every
+partition's file one after another.
 """
 
 from __future__ import annotations
@@ -14,6 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _writers(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet dataset."""
     df.write.mode("overwrite").parquet(path)
@@ -28,7 +34,7 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], salt: int = 1
     by = list(by)
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(1, salt)))
     (
-        df.repartition(*[F.col(c) for c in by], spread)
+        df.repartition(_writers(df), *[F.col(c) for c in by], spread)
         .sortWithinPartitions(*by)
         .write.mode(mode)
         .partitionBy(*by)
@@ -41,7 +47,8 @@ def write_partitions_dynamic(df: DataFrame, path: str, by: Sequence[str], salt:
     by = list(by)
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(1, salt)))
     (
-        df.repartition(*[F.col(c) for c in by], spread)
+        df.repartition(_writers(df), *[F.col(c) for c in by], spread)
+        .sortWithinPartitions(*by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
