@@ -59,14 +59,20 @@ def run_incremental_load(
     """Load every file that arrived in ``landing`` and is not loaded yet, then stop."""
 
     def load_batch(lines: DataFrame, batch_id: int) -> None:
-        staged, quarantine = stage_lines(lines, paths, HOURLY_STAGING)
-        fact = build_songplays(as_wire_columns(staged), catalog)
-        ok = F.lit(True)
-        for c in FACT_NOT_NULL:
-            ok = ok & F.col(c).isNotNull()
-        fact.where(ok).write.mode("overwrite").parquet(f"{target}/songplays/batch_id={batch_id}")
-        fact.where(~ok).write.mode("overwrite").parquet(f"{target}/rejects/batch_id={batch_id}")
-        quarantine.write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}")
+        # Three outputs read the batch's lines; keep them for the batch.  A lost block is
+        # recomputed from the same files, which the source recorded for this batch id.
+        lines = lines.persist()
+        try:
+            staged, quarantine = stage_lines(lines, paths, HOURLY_STAGING)
+            fact = build_songplays(as_wire_columns(staged), catalog)
+            ok = F.lit(True)
+            for c in FACT_NOT_NULL:
+                ok = ok & F.col(c).isNotNull()
+            fact.where(ok).write.mode("overwrite").parquet(f"{target}/songplays/batch_id={batch_id}")
+            fact.where(~ok).write.mode("overwrite").parquet(f"{target}/rejects/batch_id={batch_id}")
+            quarantine.write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}")
+        finally:
+            lines.unpersist()
 
     query = (
         log_line_stream(spark, landing, files_per_batch)
