@@ -115,3 +115,22 @@ def key_violations(df: DataFrame, table: str, key: str, as_text=None) -> DataFra
         .where(F.col("row_count") > 1)
         .select(F.lit(table).alias("table_name"), "key_value", "row_count")
     )
+
+
+def count_rows(frames: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, row_count`` for each named DataFrame (repeated rows counted each time)."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in frames.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def count_nulls(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """``column_name, null_count`` for each column, all counted in one pass."""
+    cols = list(cols) if cols is not None else df.columns
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    return counts.unpivot([], cols, "column_name", "null_count")

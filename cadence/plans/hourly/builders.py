@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions import epoch_ms_to_second, md5_key, round_half_away, weekday_sunday0
+from cadence.operators.joins import left_join_title_artist_length
 from cadence.operators.select import filter_plays
 from cadence.session import configure
 from cadence.sources import tables
@@ -46,18 +47,13 @@ def build_songplays(log: DataFrame, catalog: DataFrame, keep: tuple[str, ...] =
     cat = catalog.where(
         F.col("title").isNotNull() & F.col("artist_name").isNotNull() & F.col("duration").isNotNull()
     ).select(
-        F.col("title").alias("__title"),
-        F.col("artist_name").alias("__artist"),
+        "title",
+        "artist_name",
         round_half_away(F.col("duration")).alias("__duration"),
         F.col("song_id").alias("songid"),
         F.col("artist_id").alias("artistid"),
     )
-    cond = (
-        (plays["song"] == cat["__title"])
-        & (plays["artist"] == cat["__artist"])
-        & (plays["__length"] == cat["__duration"])
-    )
-    joined = plays.join(cat, cond, "left")
+    joined = left_join_title_artist_length(plays, cat, "__length", "__duration")
     return joined.select(
         md5_key("sessionid", "start_time").alias("playid"),
         "start_time", "userid", "level", "songid", "artistid", "sessionid", "location", "user_agent", *keep,

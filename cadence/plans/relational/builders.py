@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import calendar_parts, epoch_ms_to_timestamp, to_float32
 from cadence.operators.dedup import keep_first, keep_last
+from cadence.operators.joins import join_songs_artists, lookup_song_ids
 from cadence.operators.keys import dense_key, first_row_per_file
 from cadence.operators.select import filter_plays
 from cadence.session import configure
@@ -75,33 +76,17 @@ def build_users(log: DataFrame) -> DataFrame:
     )
 
 
-def song_candidates(songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """One (song_id, artist_id) per (title, artist name, 32-bit duration): the lowest song id.
+def match_plays(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Plays with their resolved song and artist ids (NULL when nothing matches); never multiplies rows.
 
-    Reducing the candidates to a key-unique table before the join means a play
-    can never match more than one row, however often a title repeats.
+    A candidate is a song joined to its artist; it matches a play on title,
+    artist name and duration compared as 32-bit floats, and the lowest song id
+    wins among several matches.
     """
-    cand = songs.join(artists.select("artist_id", "name"), "artist_id")
-    best = cand.groupBy("title", "name", "duration").agg(F.min(F.struct("song_id", "artist_id")).alias("m"))
-    return best.select(
-        F.col("title").alias("__title"),
-        F.col("name").alias("__name"),
-        F.col("duration").alias("__duration"),
-        F.col("m.song_id").alias("song_id"),
-        F.col("m.artist_id").alias("artist_id"),
-    )
-
-
-def match_plays(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Plays with their resolved song and artist ids (NULL when nothing matches); never multiplies rows."""
-    cand = song_candidates(songs, artists)
-    p = plays.withColumn("__length", to_float32("length"))
-    cond = (
-        (p["song"] == cand["__title"])
-        & (p["artist"] == cand["__name"])
-        & (p["__length"] == cand["__duration"])
+    candidates = join_songs_artists(songs, artists.select("artist_id", "name")).select(
+        "title", "name", "duration", "song_id", "artist_id"
     )
-    return p.join(cand, cond, "left").drop("__title", "__name", "__duration", "__length")
+    return lookup_song_ids(plays.withColumn("__length", to_float32("length")), candidates).drop("__length")
 
 
 def songplay_rows(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import re
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions import epoch_ms_to_date
+from cadence.operators.quality import count_nulls, count_rows
 from cadence.operators.select import filter_plays
 from cadence.session import configure
 from cadence.sources import tables
@@ -29,21 +28,14 @@ def file_day(path_col: str = "src_file"):
 def input_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of each raw input, repeated, empty and malformed rows included."""
     configure(spark)
-    parts = [
-        tables.read_table(spark, root, name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name in (tables.SONG_CATALOG, tables.LISTEN_LOG, tables.LOG_LINES, tables.EVENT_CSV)
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    names = (tables.SONG_CATALOG, tables.LISTEN_LOG, tables.LOG_LINES, tables.EVENT_CSV)
+    return count_rows({name: tables.read_table(spark, root, name) for name in names})
 
 
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
     """NULL count of every column of the activity log, in one pass."""
     configure(spark)
-    log = tables.listen_log(spark, root)
-    counts = log.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in log.columns])
-    return counts.unpivot([], log.columns, "column_name", "null_count")
+    return count_nulls(tables.listen_log(spark, root))
 
 
 def replayed_events(spark: SparkSession, root: str) -> DataFrame:

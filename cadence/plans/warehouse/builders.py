@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions import calendar_parts, epoch_ms_to_timestamp, truncate_to_second, weekday_sunday0
+from cadence.operators.joins import join_title_artist
 from cadence.operators.keys import monotonic_key
 from cadence.operators.select import blanks_to_null
 from cadence.session import configure
@@ -46,7 +47,7 @@ def build_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     cat = catalog.select("title", "artist_name", "song_id", "artist_id").where(
         F.col("title").isNotNull() & F.col("artist_name").isNotNull()
     ).distinct()
-    joined = ev.join(cat, (ev["song"] == cat["title"]) & (ev["artist"] == cat["artist_name"]), "inner")
+    joined = join_title_artist(ev, cat)
     facts = joined.select(*FACT_COLUMNS).distinct()
     return monotonic_key(facts, "songplay_id").select("songplay_id", *FACT_COLUMNS)
 
