@@ -8,6 +8,7 @@ from cadence.plans.validation.inputs import (
     glob_to_regex,
     input_row_counts,
     late_rows,
+    length_mismatches,
     null_counts,
     replayed_events,
     repeated_lines,
@@ -21,6 +22,7 @@ __all__ = [
     "glob_to_regex",
     "input_row_counts",
     "late_rows",
+    "length_mismatches",
     "null_counts",
     "replayed_events",
     "repeated_lines",

@@ -178,3 +178,45 @@ def file_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(lag_hours > 24).alias("late_files"),
         F.max(lag_hours).cast("double").alias("max_lag_hours"),
     )
+
+
+def length_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """(song, artist) pairs found in the catalog whose plays' lengths match none of the pair's durations.
+
+    These plays resolve to no song id in the relational fact (which compares
+    32-bit durations) although title and artist are known - the common cause of
+    gaps that are not missing songs.  Per pair: ``plays`` with a catalog title
+    and artist, ``mismatched_plays`` among them whose 32-bit length equals no
+    catalog duration of the pair, ``distinct_lengths`` of those, and
+    ``catalog_durations`` of the pair.  Plays are counted per (song, artist,
+    length) before any join, so a popular song is one row per distinct length.
+    """
+    configure(spark)
+    plays = (
+        filter_plays(tables.listen_log(spark, root))
+        .where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+        .groupBy("song", "artist", F.col("length").cast("float").alias("len"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    durations = (
+        tables.song_catalog(spark, root)
+        .where(F.col("title").isNotNull() & F.col("artist_name").isNotNull())
+        .select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
+                F.col("duration").cast("float").alias("len"))
+        .distinct()
+    )
+    pairs = durations.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("catalog_durations"))
+    known = plays.join(pairs, ["song", "artist"], "inner")
+    exact = durations.withColumn("__hit", F.lit(True))
+    marked = known.join(exact, ["song", "artist", "len"], "left")
+    miss = F.col("__hit").isNull()
+    return (
+        marked.groupBy("song", "artist")
+        .agg(
+            F.sum("n").cast("bigint").alias("plays"),
+            F.sum(F.when(miss, F.col("n")).otherwise(0)).cast("bigint").alias("mismatched_plays"),
+            F.count_distinct(F.when(miss, F.col("len"))).alias("distinct_lengths"),
+            F.first("catalog_durations").cast("bigint").alias("catalog_durations"),
+        )
+        .where(F.col("mismatched_plays") > 0)
+    )

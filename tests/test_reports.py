@@ -25,6 +25,7 @@ EXACT = [
     (validation, "cadence.plans.validation", "unmatched_plays"),
     (validation, "cadence.plans.validation", "file_manifest"),
     (validation, "cadence.plans.validation", "file_arrival_lag"),
+    (validation, "cadence.plans.validation", "length_mismatches"),
 ]
 
 
