@@ -43,16 +43,27 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     return warehouse.rstrip("/") + "/_checkpoints"
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (a remote client session)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder; returns it."""
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        return shared_root(spark)
     current = sc.getCheckpointDir()
     if current:
         return current
