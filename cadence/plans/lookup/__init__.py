@@ -14,6 +14,7 @@ from cadence.plans.lookup.builders import (
     lookup_events,
     lookup_song_library,
     lookup_user_library,
+    read_lookup_table,
     session_playlist,
     session_playlist_lookup,
     song_at_session_item,
@@ -31,6 +32,7 @@ __all__ = [
     "lookup_events",
     "lookup_song_library",
     "lookup_user_library",
+    "read_lookup_table",
     "session_playlist",
     "session_playlist_lookup",
     "song_at_session_item",

@@ -92,6 +92,17 @@ def song_listeners(user_library: DataFrame, title) -> DataFrame:
     ).orderBy("user_id")
 
 
+def read_lookup_table(spark: SparkSession, name: str) -> DataFrame:
+    """A stored lookup table, read so that a filter on its bucket column scans only that key's bucket.
+
+    Spark otherwise drops bucketed reads for queries with no join or
+    aggregation to benefit, which would turn a point lookup into a full scan;
+    this turns that choice off for the session.
+    """
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    return spark.table(name)
+
+
 # Queries over an input folder -------------------------------------------------
 
 

@@ -2,7 +2,10 @@
 
 import tempfile
 
-from cadence.plans.lookup import session_playlist, song_at_session_item, song_listeners
+import contextlib
+import io
+
+from cadence.plans.lookup import read_lookup_table, session_playlist, song_at_session_item, song_listeners
 from cadence.plans.lookup.load import run_lookup
 from tests.conftest import duck
 
@@ -34,10 +37,15 @@ def test_tables_are_clustered_and_lookups_ordered(spark, small_root):
     )
     assert len(items) == expected[0][0]
 
-    song_lib_df = spark.table(result.tables["song_library"])
+    song_lib_df = read_lookup_table(spark, result.tables["song_library"])
     assert song_at_session_item(song_lib_df, None, 1).count() == 0
     some = song_lib_df.first()
-    assert song_at_session_item(song_lib_df, some["session_id"], some["item_in_session"]).count() == 1
+    point = song_at_session_item(song_lib_df, some["session_id"], some["item_in_session"])
+    assert point.count() == 1
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        point.explain(mode="formatted")
+    assert "SelectedBucketsCount: 1 out of" in buf.getvalue()
 
     users = spark.table(result.tables["user_library"])
     title = users.first()["song"]
