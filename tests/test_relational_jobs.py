@@ -96,3 +96,29 @@ def test_run_transform_sql_and_function(spark, small_root):
 
     by_fn = run_transform(spark, plays_of, inputs, {"page": "NextSong"})
     assert {r["level"]: r["count"] for r in by_fn.collect()} == dict(rows)
+
+
+def test_failed_run_leaves_nothing_visible_and_rerun_recovers(spark, small_root, monkeypatch):
+    import pytest
+
+    import cadence.plans.relational.load as load
+
+    target = tempfile.mkdtemp(prefix="cadence-rel-")
+    catalog, log = _inputs(spark, small_root)
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("lost the cluster while keying the fact")
+
+    monkeypatch.setattr(load, "dense_key", broken)
+    with pytest.raises(RuntimeError):
+        run_relational(spark, catalog, log, target)
+    store = RelationalStore(spark, target)
+    assert store.batches == []
+    assert store.table("songs").count() == 0
+    monkeypatch.undo()
+
+    done = run_relational(spark, catalog, log, target)
+    assert done.batch is not None
+    assert_same_rows(RelationalStore(spark, target).table("songplays"), sql_text(PKG, "relational_load"), small_root)
+    assert_same_rows(RelationalStore(spark, target).table("songs").where("length(title) <= 100"),
+                     sql_text(PKG, "relational_songs") + " AND length(title) <= 100", small_root)
