@@ -23,8 +23,8 @@ SONGPLAY_COLUMNS = (
 
 
 def _user_int(c: str = "userId"):
-    col = F.col(c)
-    return col.try_cast("int")
+    """``userId`` as int; empty text gives NULL."""
+    return F.col(c).try_cast("int")
 
 
 def build_songplays(log: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

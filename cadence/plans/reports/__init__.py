@@ -12,6 +12,7 @@ from cadence.plans.reports.listening import (
     approx_session_length_quantiles,
     daily_active_users,
     level_changes,
+    listener_retention,
     plays_by_hour,
     plays_by_weekday_level,
     session_summary,
@@ -26,6 +27,7 @@ __all__ = [
     "approx_session_length_quantiles",
     "daily_active_users",
     "level_changes",
+    "listener_retention",
     "plays_by_hour",
     "plays_by_weekday_level",
     "session_summary",

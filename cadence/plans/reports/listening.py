@@ -212,3 +212,27 @@ def approx_session_length_quantiles(spark: SparkSession, root: str, accuracy: in
     return qs.select("level", F.inline(pairs)).select(
         "level", F.col("q").cast("double").alias("q"), F.col("seconds").cast("double").alias("seconds")
     )
+
+
+def listener_retention(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Per cohort day (UTC day of a listener's first play): listeners, and how many play again within ``days`` days.
+
+    Each listener's play days are reduced to distinct (user, day) pairs first,
+    so a heavy listener is one row per active day; the first day per user is a
+    partial aggregation, and the two meet in one join on the user.
+    """
+    configure(spark)
+    plays = filter_plays(tables.listen_log(spark, root)).where(
+        F.col("ts").isNotNull() & (F.col("userId") != F.lit(""))
+    )
+    active = plays.select("userId", epoch_ms_to_date("ts").alias("day")).distinct()
+    first = active.groupBy("userId").agg(F.min("day").alias("cohort_day"))
+    later = active.join(first, "userId").where(
+        (F.col("day") > F.col("cohort_day")) & (F.col("day") <= F.date_add("cohort_day", days))
+    )
+    returned = later.select("userId").distinct().withColumn("__back", F.lit(1))
+    cohorts = first.join(returned, "userId", "left")
+    return cohorts.groupBy("cohort_day").agg(
+        F.count(F.lit(1)).alias("listeners"),
+        F.count("__back").alias("retained"),
+    ).withColumn("retention", (F.col("retained") / F.col("listeners")).cast("double"))

@@ -16,6 +16,7 @@ EXACT = [
     (reports, "cadence.plans.reports", "user_listening_time"),
     (reports, "cadence.plans.reports", "level_changes"),
     (reports, "cadence.plans.reports", "top_songs_per_level"),
+    (reports, "cadence.plans.reports", "listener_retention"),
     (validation, "cadence.plans.validation", "input_row_counts"),
     (validation, "cadence.plans.validation", "null_counts"),
     (validation, "cadence.plans.validation", "replayed_events"),
