@@ -90,15 +90,25 @@ def run_refresh(
     return report
 
 
-def hourly_refresh(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Run one refresh on an input folder; returns the songplays table after the run."""
+def hourly_refresh(
+    spark: SparkSession, root: str, output: str | None = None, run_date=None
+) -> DataFrame:
+    """Run one refresh on an input folder; returns the songplays table after the run.
+
+    Without ``run_date`` every log file is staged (a full reload); with it, only
+    the files of that date's dated prefix.
+    """
+    from cadence.plans.staging.logs import lines_for_run
+
     configure(spark)
     output = output or fresh_dir(spark, "hourly_refresh", input_tag(root))
     tag = input_tag(output)
     namespace = f"cadence_hourly_{tag}"
+    lines = tables.log_lines(spark, root)
+    if run_date is not None:
+        lines = lines_for_run(lines, run_date)
     run_refresh(
-        spark, tables.log_lines(spark, root), tables.json_paths(spark, root), tables.song_catalog(spark, root),
-        output, namespace,
+        spark, lines, tables.json_paths(spark, root), tables.song_catalog(spark, root), output, namespace,
     )
     return spark.table(f"`{namespace}`.songplays")
 

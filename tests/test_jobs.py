@@ -104,3 +104,31 @@ def test_checks_stop_at_first_failure_and_raise(spark):
 
 def test_key_violations(spark, any_root):
     assert_same_rows(key_violations_report(spark, any_root), sql_text("cadence.plans.hourly", "key_violations"), any_root)
+
+
+def test_hourly_refresh_for_one_run_date(spark, small_root, out):
+    first_file = spark.read.parquet(f"{small_root}/log_lines.parquet").agg(F.min("file_path")).first()[0]
+    import datetime as dt
+
+    day = dt.date.fromisoformat(first_file.split("/")[-1][:10])
+    fact = hourly_refresh(spark, small_root, out, run_date=day)
+    staged = as_wire_columns(stage_log_lines_hourly(spark, small_root)).where(
+        F.col("file_path").startswith(f"log_data/{day:%Y/%m}/{day:%Y-%m-%d}-events")
+    )
+    catalog = spark.read.parquet(f"{small_root}/song_catalog.parquet")
+    expected = hourly.build_songplays(staged, catalog).where(
+        F.col("playid").isNotNull() & F.col("start_time").isNotNull() & F.col("userid").isNotNull()
+    )
+    assert _rows(fact) == _rows(expected)
+
+
+def test_lookup_load_fails_on_unparsable_numbers(spark, out):
+    from cadence.plans.lookup.load import run_lookup
+
+    # A made-up event row whose session id is not a number.
+    cols = ["src_file", "src_line", *EVENT_COLUMNS]
+    row = ("event_data/2026-11-25-events-0000.csv", 0, "Some Artist", "Ann", "F", "0", "Lee", "200.5", "free",
+           "Town, ST", "12x", "A Song", "5")
+    raw = spark.createDataFrame([row], ", ".join(f"`{c}` {'int' if c == 'src_line' else 'string'}" for c in cols))
+    with pytest.raises(Exception, match="not an integer"):
+        run_lookup(spark, raw, out, "cadence_lookup_bad_numbers")
