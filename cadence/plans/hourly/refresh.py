@@ -16,7 +16,7 @@ from cadence.plans.hourly.builders import build_artists, build_songplays, build_
 from cadence.plans.staging.logs import as_wire_columns, stage_hourly
 from cadence.session import configure, fresh_dir, input_tag
 from cadence.sinks.files import write_parquet
-from cadence.sinks.tables import TableSpec, create_tables
+from cadence.sinks.tables import TableSpec, create_tables, insert_select
 from cadence.sources import tables
 
 HOURLY_TABLES = (
@@ -81,7 +81,7 @@ def run_refresh(
     for name, df in built.items():
         spec = SPECS[name]
         good, bad = _split(df, spec)
-        spec.conform(good).write.insertInto(f"`{namespace}`.`{name}`", overwrite=True)
+        insert_select(spark, namespace, spec, good, overwrite=True)
         rejects.append(bad)
     write_parquet(reduce(DataFrame.unionByName, rejects), f"{output}/rejects")
     report = run_checks(spark, quality_checks_for(spark, namespace))
