@@ -13,6 +13,7 @@ from cadence.operators.select import filter_plays
 from cadence.plans.relational.builders import ARRIVAL, build_artists, build_songs, build_users, match_plays
 from cadence.plans.relational.load import SPECS
 from cadence.session import configure, fresh_dir, input_tag
+from cadence.sinks.files import write_partitioned
 from cadence.sources import tables
 
 USER_COLUMNS = ("user_id", "first_name", "last_name", "gender", "level")
@@ -34,13 +35,17 @@ def user_rows(log: DataFrame) -> DataFrame:
 def apply_daily_upserts(spark: SparkSession, log: DataFrame, target: str, days_per_batch: int = 1) -> DataFrame:
     """Apply the log's plays to a users table, one batch of file days at a time, in day order.
 
-    After every batch the whole table is stored as a new version under
+    The plays are first written once, partitioned by file day, so each batch
+    reads only its own days instead of scanning the whole log again.  After
+    every batch the whole table is stored as a new version under
     ``<target>/version=<last day>`` and read back, so each version is readable
     and consistent on its own and the next batch starts from stored data (no
     growing lineage).  New users insert their row; known users keep their names
     and gender and take the level of their last play of the batch.
     """
-    rows = user_rows(log)
+    by_day = f"{target}/plays_by_day"
+    write_partitioned(user_rows(log), by_day, ["file_day"])
+    rows = spark.read.parquet(by_day)
     days = [r[0] for r in rows.select("file_day").distinct().orderBy("file_day").collect()]
     users = spark.createDataFrame([], "user_id int, first_name string, last_name string, gender string, level string")
     for start in range(0, len(days), max(1, days_per_batch)):
