@@ -84,10 +84,25 @@ def run_incremental_load(
     _await(query)
 
 
+FACT_SCHEMA = (
+    "playid string, start_time timestamp, userid int, level string, songid string, artistid string, "
+    "sessionid int, location string, user_agent string"
+)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_fact(spark: SparkSession, target: str) -> DataFrame:
-    """The fact rows loaded so far."""
-    cols = ("playid", "start_time", "userid", "level", "songid", "artistid", "sessionid", "location", "user_agent")
-    return spark.read.parquet(f"{target}/songplays").select(*cols)
+    """The fact rows loaded so far (none before the first batch)."""
+    cols = [c.split()[0] for c in FACT_SCHEMA.split(", ")]
+    return _read_or_empty(spark, f"{target}/songplays", FACT_SCHEMA).select(*cols)
 
 
 def plays_per_hour(lines: DataFrame, paths: list[str]) -> DataFrame:
@@ -129,4 +144,6 @@ def run_plays_per_hour(
 
 
 def read_plays_per_hour(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/plays_per_hour").select("hour_start", "plays", "paid_plays")
+    """The per-hour counts as of the last batch (none before the first batch)."""
+    schema = "hour_start timestamp, plays bigint, paid_plays bigint"
+    return _read_or_empty(spark, f"{target}/plays_per_hour", schema).select("hour_start", "plays", "paid_plays")

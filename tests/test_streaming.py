@@ -76,3 +76,9 @@ def test_backfill_replaces_only_the_range_and_repeats(spark, small_root):
             assert after[day] == n, day
     assert not os.path.exists(os.path.join(target, f"file_day={emptied.isoformat()}", "part-00000"))
     assert dt.date(1970, 1, 1) not in after
+
+
+def test_reads_before_any_batch_are_empty(spark):
+    run = tempfile.mkdtemp(prefix="cadence-stream-")
+    assert read_fact(spark, f"{run}/target").count() == 0
+    assert read_plays_per_hour(spark, f"{run}/target").count() == 0
