@@ -111,25 +111,30 @@ def build_time(songplays: DataFrame) -> DataFrame:
 
 
 def hourly_songplays(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly fact: every play left-joined on title, artist and rounded length, keyed by an MD5."""
     configure(spark)
     return build_songplays(tables.listen_log(spark, root), tables.song_catalog(spark, root))
 
 
 def hourly_users(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly users: distinct user rows of plays, NULL ids kept."""
     configure(spark)
     return build_users(tables.listen_log(spark, root))
 
 
 def hourly_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly songs: distinct catalog songs with whole-second durations, NULL ids kept."""
     configure(spark)
     return build_songs(tables.song_catalog(spark, root))
 
 
 def hourly_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly artists: distinct artists with whole-degree coordinates, NULL ids kept."""
     configure(spark)
     return build_artists(tables.song_catalog(spark, root))
 
 
 def hourly_time(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly time: calendar parts of every fact row, not deduplicated."""
     configure(spark)
     return build_time(hourly_songplays(spark, root))

@@ -112,19 +112,23 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_events(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidated event rows: every CSV row naming an artist (not exactly empty), eleven text columns."""
     configure(spark)
     return build_events(tables.event_csv(spark, root))
 
 
 def lookup_song_library(spark: SparkSession, root: str) -> DataFrame:
+    """Song library: one row per (session_id, item_in_session), the last row in arrival order winning."""
     return build_song_library(_events(spark, root))
 
 
 def lookup_artist_library(spark: SparkSession, root: str) -> DataFrame:
+    """Artist library: one row per (user_id, session_id, item_in_session), the last row winning."""
     return build_artist_library(_events(spark, root))
 
 
 def lookup_user_library(spark: SparkSession, root: str) -> DataFrame:
+    """User library: one row per (exact song title, user_id); the last row gives the names."""
     return build_user_library(_events(spark, root))
 
 

@@ -118,21 +118,25 @@ def warehouse_songplays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_users(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse users: distinct user rows of all events with a user id (a level change gives two rows)."""
     events, _ = _inputs(spark, root)
     return build_users(events)
 
 
 def warehouse_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse songs: distinct song rows of catalog records with a song id, blanks as NULL."""
     _, catalog = _inputs(spark, root)
     return build_songs(catalog)
 
 
 def warehouse_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse artists: distinct artist rows of catalog records with an artist id, blanks as NULL."""
     _, catalog = _inputs(spark, root)
     return build_artists(catalog)
 
 
 def warehouse_time(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse time: each distinct event timestamp of the log (milliseconds kept), weeks from Sunday."""
     configure(spark)
     log = tables.listen_log(spark, root).select(epoch_ms_to_timestamp("ts").alias("start_time"))
     return build_time(log)
