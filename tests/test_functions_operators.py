@@ -111,3 +111,19 @@ def test_first_and_last_per_key(spark):
     df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", 5, None), ("a", 3, "z")], "k string, o int, v string")
     assert sorted(map(tuple, keep_first(df, ["k"], ["o"]).collect())) == [("a", 1, "y"), ("b", 5, None)]
     assert sorted(map(tuple, keep_last(df, ["k"], ["o"]).collect())) == [("a", 3, "z"), ("b", 5, None)]
+
+
+def test_dense_key_on_text_order_uses_ranges(spark):
+    rows, df = _skewed(spark)
+    keyed = dense_key(df, ["g", "pos"], name="id", num_partitions=5)
+    got = {r["pos"]: r["id"] for r in keyed.collect()}
+    order = sorted(rows, key=lambda r: (r[0], r[2]))
+    assert got == {r[2]: i for i, r in enumerate(order)}
+
+
+def test_dense_key_with_null_and_hot_leading_values(spark):
+    rows = [(None if i % 11 == 0 else (5 if i % 3 == 0 else i), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "t int, pos int")
+    got = {r["pos"]: r["id"] for r in dense_key(df, ["t", "pos"], name="id", num_partitions=6).collect()}
+    order = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
+    assert got == {r[1]: i for i, r in enumerate(order)}
