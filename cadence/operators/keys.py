@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadence.operators.dedup import keep_first
 from cadence.session import checkpoint_dir
 
 
@@ -121,10 +122,9 @@ def row_in_file(df: DataFrame, file_col: str, line_col: str, name: str = "row_in
 
 
 def first_row_per_file(df: DataFrame, file_col: str = "src_file", line_col: str = "src_line") -> DataFrame:
-    """Only the first record (smallest line number) of each source file."""
-    w = Window.partitionBy(file_col)
-    return (
-        df.withColumn("__first_line", F.min(line_col).over(w))
-        .where(F.col(line_col) == F.col("__first_line"))
-        .drop("__first_line")
-    )
+    """Only the first record (smallest line number) of each source file.
+
+    A first-per-key aggregate rather than a window over the file, so even a
+    file holding a large share of all records is combined map-side.
+    """
+    return keep_first(df, [file_col], [line_col])
