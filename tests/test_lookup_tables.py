@@ -4,6 +4,7 @@ import tempfile
 
 import contextlib
 import io
+import os
 
 from cadence.plans.lookup import read_lookup_table, session_playlist, song_at_session_item, song_listeners
 from cadence.plans.lookup.load import run_lookup
@@ -23,6 +24,10 @@ def test_tables_are_clustered_and_lookups_ordered(spark, small_root):
     assert song_lib["Sort Columns"] == "[`session_id`, `item_in_session`]"
     user_lib = _describe(spark, result.tables["user_library"])
     assert user_lib["Bucket Columns"] == "[`song`]"
+    buckets = int(song_lib["Num Buckets"])
+    for name in ("song_library", "artist_library", "user_library"):
+        files = [f for f in os.listdir(os.path.join(out, name)) if f.endswith(".parquet")]
+        assert len(files) <= buckets, (name, len(files))
 
     artist_lib = spark.table(result.tables["artist_library"])
     key = artist_lib.select("user_id", "session_id").orderBy("user_id", "session_id").first()
