@@ -116,9 +116,15 @@ def dense_key_by_range(
 
 
 def row_in_file(df: DataFrame, file_col: str, line_col: str, name: str = "row_in_file") -> DataFrame:
-    """Zero-based position of a record in its source file, from its line number."""
-    w = Window.partitionBy(file_col).orderBy(F.col(line_col).asc())
-    return df.withColumn(name, F.row_number().over(w) - F.lit(1))
+    """Zero-based position of a record in its source file, in line order.
+
+    A dense key over (file, line) minus the file's first key, rather than a
+    window over the file, so a file holding a large share of all records is
+    spread over many tasks.
+    """
+    keyed = dense_key(df, [file_col, line_col], name="__g")
+    firsts = keyed.groupBy(file_col).agg(F.min("__g").alias("__g0"))
+    return keyed.join(firsts, file_col).withColumn(name, F.col("__g") - F.col("__g0")).drop("__g", "__g0")
 
 
 def first_row_per_file(df: DataFrame, file_col: str = "src_file", line_col: str = "src_line") -> DataFrame:

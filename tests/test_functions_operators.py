@@ -127,3 +127,16 @@ def test_dense_key_with_null_and_hot_leading_values(spark):
     got = {r["pos"]: r["id"] for r in dense_key(df, ["t", "pos"], name="id", num_partitions=6).collect()}
     order = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
     assert got == {r[1]: i for i, r in enumerate(order)}
+
+
+def test_row_in_file_counts_from_zero_per_file(spark):
+    from cadence.operators.keys import row_in_file
+
+    rows = [("big.json" if i % 4 else f"f{i % 3}.json", i * 3, f"r{i}") for i in range(80)]
+    df = spark.createDataFrame(rows, "src_file string, src_line int, v string")
+    got = {r["v"]: r["pos"] for r in row_in_file(df, "src_file", "src_line", "pos").collect()}
+    want = {}
+    for f in {r[0] for r in rows}:
+        for i, r in enumerate(sorted((r for r in rows if r[0] == f), key=lambda r: r[1])):
+            want[r[2]] = i
+    assert got == want
