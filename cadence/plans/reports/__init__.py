@@ -15,6 +15,7 @@ from cadence.plans.reports.listening import (
     listener_retention,
     plays_by_hour,
     plays_by_weekday_level,
+    session_gaps,
     session_summary,
     top_artists,
     top_songs,
@@ -30,6 +31,7 @@ __all__ = [
     "listener_retention",
     "plays_by_hour",
     "plays_by_weekday_level",
+    "session_gaps",
     "session_summary",
     "top_artists",
     "top_songs",

@@ -236,3 +236,25 @@ def listener_retention(spark: SparkSession, root: str, days: int = 7) -> DataFra
         F.count(F.lit(1)).alias("listeners"),
         F.count("__back").alias("retained"),
     ).withColumn("retention", (F.col("retained") / F.col("listeners")).cast("double"))
+
+
+def session_gaps(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Per listener: events, logged session ids, and sessions inferred from inactivity gaps.
+
+    A new inferred session starts at a listener's first event and after every
+    gap of more than ``gap_minutes`` between consecutive events (by time, then
+    log position).  Comparing the counts shows how well the logged session ids
+    follow the listening.  Each line delivered twice counts once; previous
+    events come from a range-partitioned scan, so a heavy listener is spread
+    over many tasks.
+    """
+    configure(spark)
+    log = tables.listen_log(spark, root).where((F.col("userId") != F.lit("")) & F.col("ts").isNotNull())
+    events = once_per_position(log, "userId", "ts", "sessionId")
+    with_prev = previous_in_order(events, ["userId"], ["ts", *POSITION], "ts", name="__prev_ts")
+    starts = F.col("__prev_ts").isNull() | (F.col("ts") - F.col("__prev_ts") > F.lit(gap_minutes * 60 * 1000))
+    return with_prev.groupBy(F.col("userId").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("sessionId").alias("logged_sessions"),
+        F.count_if(starts).alias("inferred_sessions"),
+    )
