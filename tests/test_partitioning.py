@@ -9,7 +9,7 @@ from cadence.plans import lookup, relational, reports, validation, warehouse
 QUERIES = [
     relational.relational_songs, relational.relational_users, lookup.lookup_user_library,
     warehouse.warehouse_artists, reports.session_summary, reports.level_changes, reports.top_songs_per_level,
-    validation.unmatched_plays,
+    validation.unmatched_plays, reports.session_gaps,
 ]
 
 
