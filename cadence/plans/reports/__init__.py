@@ -19,6 +19,7 @@ from cadence.plans.reports.listening import (
     session_summary,
     top_artists,
     top_songs,
+    top_songs_per_day,
     top_songs_per_level,
     user_listening_time,
 )
@@ -35,6 +36,7 @@ __all__ = [
     "session_summary",
     "top_artists",
     "top_songs",
+    "top_songs_per_day",
     "top_songs_per_level",
     "user_listening_time",
 ]

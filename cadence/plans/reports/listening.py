@@ -258,3 +258,22 @@ def session_gaps(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataF
         F.count_distinct("sessionId").alias("logged_sessions"),
         F.count_if(starts).alias("inferred_sessions"),
     )
+
+
+def top_songs_per_day(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` most played catalog songs of each UTC day (plays resolved as in the relational fact).
+
+    Plays are counted per (day, song) first; ``row_number() <= k`` per day then
+    lets Spark keep at most ``k`` rows per day in each task before the shuffle.
+    """
+    plays, songs, _ = _star(spark, root)
+    counts = (
+        plays.where(F.col("song_id").isNotNull())
+        .groupBy(F.to_date("start_time").alias("day"), "song_id")
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
+    w = Window.partitionBy("day").orderBy(F.col("plays").desc(), F.col("song_id").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.join(songs.select("song_id", "title"), "song_id", "left").select(
+        "day", "rank", "song_id", "title", "plays"
+    )

@@ -18,6 +18,7 @@ EXACT = [
     (reports, "cadence.plans.reports", "top_songs_per_level"),
     (reports, "cadence.plans.reports", "listener_retention"),
     (reports, "cadence.plans.reports", "session_gaps"),
+    (reports, "cadence.plans.reports", "top_songs_per_day"),
     (validation, "cadence.plans.validation", "input_row_counts"),
     (validation, "cadence.plans.validation", "null_counts"),
     (validation, "cadence.plans.validation", "replayed_events"),
