@@ -6,7 +6,6 @@ import random
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from cadence.functions import (
     blank_to_null,
