@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cadence.llm.byte_pairs import decode_ids, encode_texts
 from cadence.llm.copies import exact_copies
 from cadence.llm.language import detect_languages, train_language_model
+from cadence.llm.near_copies import near_copies
 from cadence.llm.neighbours import nearest_neighbours
 from cadence.llm.packing import packed_pieces
 from cadence.llm.personal_data import ALWAYS, personal_data, span_list
@@ -95,3 +96,8 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, searched among all."""
     vectors = read_table(spark, root, "embeddings")
     return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Documents connected by near-duplicate texts: the size of each one's shingle set and its component."""
+    return near_copies(read_table(spark, root, "documents"))
