@@ -268,10 +268,13 @@ def near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERC
     # Documents with equal sets are one class, named by its smallest id; only that one looks for partners.
     classes = offered.where("size > 0 and doc_id is not null").groupBy("name").agg(F.min("doc_id").alias("class"))
     classes = stored(classes, "near-copies-classes")
-    heads = offered.join(classes.select("name", F.col("class").alias("doc_id")), ["name", "doc_id"], "left_semi")
-    heads = heads.dropDuplicates(["doc_id", "name"])
-    crowds = stored(_crowds(heads), "near-copies-crowds")
-    pairs = stored(_candidates(heads, percent), "near-copies-pairs")
+    heads = classes.select("name", F.col("class").alias("doc_id"))
+
+    def first_of_class(rows: DataFrame) -> DataFrame:
+        return rows.join(heads, ["name", "doc_id"], "left_semi").dropDuplicates(["doc_id", "name"])
+
+    crowds = stored(_crowds(first_of_class(offered.where("size(often) > 0"))), "near-copies-crowds")
+    pairs = stored(_candidates(first_of_class(offered.drop("often")), percent), "near-copies-pairs")
     members = [pairs.select("a"), pairs.select("b"), crowds.select("doc_id"), crowds.select("hub")]
     wanted = members[0].union(members[1]).union(members[2]).union(members[3])
     sets = stored(_sets(docs, wanted, width).dropDuplicates(["doc_id", "shingles"]), "near-copies-sets")
