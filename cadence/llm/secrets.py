@@ -127,7 +127,7 @@ def _without(text: str, mark: str) -> str:
     for start, end, kind, _ in find_secrets(text):
         if end <= at:
             continue
-        if kind == "assign":  # the name before the value may stay
+        if kind == "assign":  # the name before the value stays
             start = BASE["assign"].match(text, start).start(1)
         parts += [text[at : max(start, at)], mark]
         at = end
