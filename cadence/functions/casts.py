@@ -37,10 +37,16 @@ def parse_int_strict(c, what: str = "value") -> Column:
     )
 
 
+def decimal_number(c) -> Column:
+    """Decimal text to ``double``; any other text gives NULL, also what a cast would take, such as ``NaN`` or ``5d``."""
+    x = _col(c)
+    return F.when(x.rlike(r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"), x.try_cast("double"))
+
+
 def parse_float_strict(c, what: str = "value") -> Column:
     """Text to a 32-bit ``float``; empty text gives NULL and any other non-number raises."""
     x = _col(c)
-    parsed = x.try_cast("double")
+    parsed = decimal_number(x)
     return (
         F.when(x == F.lit(""), F.lit(None).cast("float"))
         .when(parsed.isNull() & x.isNotNull(), F.raise_error(F.concat(F.lit(f"not a number {what}: "), x)).cast("float"))

@@ -27,7 +27,7 @@ from cadence.functions import epoch_ms_to_timestamp
 from cadence.operators.select import PLAY_PAGE
 from cadence.plans.hourly.builders import build_songplays
 from cadence.plans.staging.logs import HOURLY_STAGING, as_wire_columns
-from cadence.sources.jsonlines import malformed_lines, stage_lines
+from cadence.sources.jsonlines import stage_lines
 
 LOG_LINE_SCHEMA = "file_path string, line_no int, line string"
 FACT_NOT_NULL = ("playid", "start_time", "userid")
@@ -90,19 +90,22 @@ FACT_SCHEMA = (
 )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet dataset at ``path``, or no rows when nothing has been written there."""
     from pyspark.errors import AnalysisException
 
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 
 def read_fact(spark: SparkSession, target: str) -> DataFrame:
     """The fact rows loaded so far (none before the first batch)."""
     cols = [c.split()[0] for c in FACT_SCHEMA.split(", ")]
-    return _read_or_empty(spark, f"{target}/songplays", FACT_SCHEMA).select(*cols)
+    return read_or_empty(spark, f"{target}/songplays", FACT_SCHEMA).select(*cols)
 
 
 def plays_per_hour(lines: DataFrame, paths: list[str]) -> DataFrame:
@@ -132,7 +135,7 @@ def run_plays_per_hour(
         .start()
     )
     quarantine = (
-        malformed_lines(log_line_stream(spark, landing, files_per_batch))
+        stage_lines(log_line_stream(spark, landing, files_per_batch), paths, HOURLY_STAGING)[1]
         .writeStream.format("parquet")
         .option("path", f"{target}/quarantine")
         .option("checkpointLocation", f"{checkpoint}/quarantine")
@@ -146,4 +149,4 @@ def run_plays_per_hour(
 def read_plays_per_hour(spark: SparkSession, target: str) -> DataFrame:
     """The per-hour counts as of the last batch (none before the first batch)."""
     schema = "hour_start timestamp, plays bigint, paid_plays bigint"
-    return _read_or_empty(spark, f"{target}/plays_per_hour", schema).select("hour_start", "plays", "paid_plays")
+    return read_or_empty(spark, f"{target}/plays_per_hour", schema).select("hour_start", "plays", "paid_plays")
