@@ -31,9 +31,8 @@ def stage_events(log: DataFrame) -> DataFrame:
 def build_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Staged events inner-joined to staged catalog records on title and artist name, distinct, keyed.
 
-    Both sides are reduced to the columns the fact keeps and deduplicated before
-    the join; the final DISTINCT makes that equivalent, and it shrinks the join
-    when events repeat within a second or catalog records repeat.
+    Catalog records that repeat are reduced before the join; the final DISTINCT
+    removes events that repeat within a second.
     """
     ev = events.select(
         "song", "artist",
@@ -43,7 +42,7 @@ def build_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
-    ).where(F.col("song").isNotNull() & F.col("artist").isNotNull()).distinct()
+    ).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
     cat = catalog.select("title", "artist_name", "song_id", "artist_id").where(
         F.col("title").isNotNull() & F.col("artist_name").isNotNull()
     ).distinct()

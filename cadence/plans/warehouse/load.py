@@ -75,10 +75,13 @@ def run_warehouse(
         if bucket_by:
             write_clustered(df, table, f"{output}/{name}", bucket_by, sort_by, buckets)
         else:
-            write_sorted(df, f"{output}/{name}", sort_by)
+            key = "songplay_id" if name == "songplays" else None
+            write_sorted(df.drop(key) if key else df, f"{output}/{name}", sort_by, key=key)
             spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{output}/{name}'")
         names[name] = table
     counts = spark.read.parquet(f"{output}/staging_events").agg(F.count(F.lit(1))).first()[0]
+    report = [("staging_events", counts), ("staging_songs", songs_staged.count())]
+    write_parquet(spark.createDataFrame(report, "table_name string, row_count long"), f"{output}/staging_counts")
     return WarehouseLoad(
         staged_events=counts,
         staged_songs=songs_staged.count(),

@@ -25,21 +25,21 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], salt: int = 1, mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], salt: int = 1, mode: str = "overwrite",
+                      key: str | None = None) -> None:
     """Replace (or append to) a Parquet dataset partitioned by ``by``.
 
     ``salt`` is the number of tasks (and files) one partition value may be spread
     over; use more than 1 where a single value can hold a large share of the rows.
+    ``key`` names a unique id to add.  It is made after the shuffle, right before
+    the write, so rows don't move and ids don't repeat when a task runs again.
     """
     by = list(by)
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(1, salt)))
-    (
-        df.repartition(_writers(df), *[F.col(c) for c in by], spread)
-        .sortWithinPartitions(*by)
-        .write.mode(mode)
-        .partitionBy(*by)
-        .parquet(path)
-    )
+    placed = df.repartition(_writers(df), *[F.col(c) for c in by], spread).sortWithinPartitions(*by)
+    if key:
+        placed = placed.withColumn(key, F.monotonically_increasing_id())
+    placed.write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def write_partitions_dynamic(df: DataFrame, path: str, by: Sequence[str], salt: int = 1) -> None:
@@ -56,10 +56,17 @@ def write_partitions_dynamic(df: DataFrame, path: str, by: Sequence[str], salt:
     )
 
 
-def write_sorted(df: DataFrame, path: str, sort_key: Sequence[str], num_partitions: int | None = None) -> None:
-    """Replace a dataset range-partitioned and sorted on ``sort_key``, so min/max statistics skip files."""
+def write_sorted(df: DataFrame, path: str, sort_key: Sequence[str], num_partitions: int | None = None,
+                 key: str | None = None) -> None:
+    """Replace a dataset range-partitioned and sorted on ``sort_key``, so min/max statistics skip files.
+
+    ``key`` names a unique id to add after the shuffle, as in :func:`write_partitioned`.
+    """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key).write.mode("overwrite").parquet(path)
+    placed = df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key)
+    if key:
+        placed = placed.select(F.monotonically_increasing_id().alias(key), "*")
+    placed.write.mode("overwrite").parquet(path)
 
 
 # CSV dialect of the consolidated event file: header, every field quoted, quotes doubled,
