@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cadence.functions import parse_float_strict, parse_int_strict
 from cadence.operators.dedup import keep_last
 from cadence.operators.select import filter_non_empty
-from cadence.session import configure
+from cadence.session import configure, fresh_dir, input_tag
+from cadence.sinks.tables import default_buckets, write_clustered
 from cadence.sources import tables
 
 ARRIVAL = ("src_file", "src_line")
@@ -117,19 +118,41 @@ def lookup_events(spark: SparkSession, root: str) -> DataFrame:
     return build_events(tables.event_csv(spark, root))
 
 
+# Each lookup table: its bucket columns (the partition key) and sort columns (the full primary key).
+LOOKUP_LAYOUT = {
+    "song_library": (("session_id",), ("session_id", "item_in_session")),
+    "artist_library": (("user_id",), ("user_id", "session_id", "item_in_session")),
+    "user_library": (("song",), ("song", "user_id")),
+}
+
+
+def store_library(rows: DataFrame, name: str, output: str, namespace: str) -> str:
+    """Replace a lookup table, stored by its key under ``output``; returns its name."""
+    spark, (bucket_by, sort_by) = rows.sparkSession, LOOKUP_LAYOUT[name]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{output}/db'")
+    table = f"`{namespace}`.`{name}`"
+    write_clustered(rows, table, f"{output}/{name}", bucket_by, sort_by, default_buckets(spark))
+    return table
+
+
+def _stored_library(spark: SparkSession, root: str, rows: DataFrame, name: str) -> DataFrame:
+    output = fresh_dir(spark, "lookup", input_tag(root))
+    return spark.table(store_library(rows, name, output, f"cadence_lookup_{input_tag(output)}"))
+
+
 def lookup_song_library(spark: SparkSession, root: str) -> DataFrame:
-    """Song library: one row per (session_id, item_in_session), the last row in arrival order winning."""
-    return build_song_library(_events(spark, root))
+    """Store and return the song library: one row per (session_id, item_in_session), the last row winning."""
+    return _stored_library(spark, root, build_song_library(_events(spark, root)), "song_library")
 
 
 def lookup_artist_library(spark: SparkSession, root: str) -> DataFrame:
-    """Artist library: one row per (user_id, session_id, item_in_session), the last row winning."""
-    return build_artist_library(_events(spark, root))
+    """Store and return the artist library: one row per (user_id, session_id, item_in_session), the last row winning."""
+    return _stored_library(spark, root, build_artist_library(_events(spark, root)), "artist_library")
 
 
 def lookup_user_library(spark: SparkSession, root: str) -> DataFrame:
-    """User library: one row per (exact song title, user_id); the last row gives the names."""
-    return build_user_library(_events(spark, root))
+    """Store and return the user library: one row per (exact song title, user_id); the last row gives the names."""
+    return _stored_library(spark, root, build_user_library(_events(spark, root)), "user_library")
 
 
 def _first_key(df: DataFrame, cols: list[str]):
@@ -138,31 +161,35 @@ def _first_key(df: DataFrame, cols: list[str]):
 
 
 def song_at_session_item_lookup(
-    spark: SparkSession, root: str, session_id: int | None = None, item_in_session: int | None = None
+    spark: SparkSession, root: str, session_id: int | None = None, item_in_session: int | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Point lookup on the song library.  Without a key, looks up item 4 of the lowest session id
-    that has one (a demonstration key read from the data)."""
-    library = lookup_song_library(spark, root)
-    if session_id is None or item_in_session is None:
+    """Point lookup on the song library.  Without any key, looks up item 4 of the lowest session id
+    that has one (a demonstration key read from the data); half a key matches nothing.  ``table`` names a stored
+    song library to read instead of building one from the events."""
+    library = read_lookup_table(spark, table) if table else build_song_library(_events(spark, root))
+    if session_id is None and item_in_session is None:
         key = _first_key(library.where(F.col("item_in_session") == 4), ["session_id", "item_in_session"])
         session_id, item_in_session = key if key else (None, None)
     return song_at_session_item(library, session_id, item_in_session)
 
 
 def session_playlist_lookup(
-    spark: SparkSession, root: str, user_id: int | None = None, session_id: int | None = None
+    spark: SparkSession, root: str, user_id: int | None = None, session_id: int | None = None, table: str | None = None
 ) -> DataFrame:
-    """Session playlist lookup.  Without a key, uses the lowest (user_id, session_id) present."""
-    library = lookup_artist_library(spark, root)
-    if user_id is None or session_id is None:
+    """Session playlist lookup.  Without any key, uses the lowest (user_id, session_id) present; half a key
+    matches nothing.  ``table`` names a stored artist library to read."""
+    library = read_lookup_table(spark, table) if table else build_artist_library(_events(spark, root))
+    if user_id is None and session_id is None:
         key = _first_key(library, ["user_id", "session_id"])
         user_id, session_id = key if key else (None, None)
     return session_playlist(library, user_id, session_id)
 
 
-def song_listeners_lookup(spark: SparkSession, root: str, title: str | None = None) -> DataFrame:
-    """Listeners of a title.  Without a title, uses the most widely heard one (ties: lowest title)."""
-    library = lookup_user_library(spark, root)
+def song_listeners_lookup(spark: SparkSession, root: str, title: str | None = None, table: str | None = None) -> DataFrame:
+    """Listeners of a title.  Without a title, uses the most widely heard one (ties: lowest title).
+    ``table`` names a stored user library to read."""
+    library = read_lookup_table(spark, table) if table else build_user_library(_events(spark, root))
     if title is None:
         row = (
             library.where(F.col("song") != "")

@@ -13,18 +13,10 @@ from cadence.plans.lookup.builders import (
     build_events,
     build_song_library,
     build_user_library,
+    store_library,
 )
 from cadence.session import configure, fresh_dir, input_tag
 from cadence.sinks.files import read_csv_quoted, write_csv_quoted
-from cadence.sinks.tables import default_buckets, write_clustered
-
-# Each lookup table: (name, bucket column(s) = the partition key, sort columns = the full primary key).
-LOOKUP_LAYOUT = (
-    ("song_library", ("session_id",), ("session_id", "item_in_session")),
-    ("artist_library", ("user_id",), ("user_id", "session_id", "item_in_session")),
-    ("user_library", ("song",), ("song", "user_id")),
-)
-
 
 @dataclass
 class LookupLoad:
@@ -48,13 +40,7 @@ def run_lookup(spark: SparkSession, raw: DataFrame, output: str, namespace: str)
         "artist_library": build_artist_library,
         "user_library": build_user_library,
     }
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{output}/db'")
-    names = {}
-    buckets = default_buckets(spark)
-    for name, bucket_by, sort_by in LOOKUP_LAYOUT:
-        table = f"`{namespace}`.`{name}`"
-        write_clustered(builders[name](arrival_events), table, f"{output}/{name}", bucket_by, sort_by, buckets)
-        names[name] = table
+    names = {name: store_library(build(arrival_events), name, output, namespace) for name, build in builders.items()}
     return LookupLoad(events=events, event_rows=event_rows, tables=names)
 
 
