@@ -78,8 +78,8 @@ def rule_violations(df: DataFrame, table: str, not_null: Sequence[str], widths:
         aggs.append(F.count_if(F.char_length(F.col(c)) > limit).alias(f"w_{c}"))
         rules.append((c, "max_length", limit, f"w_{c}"))
     counts = df.agg(*aggs)
-    parts = [
-        counts.select(
+    rows = F.array(*[
+        F.struct(
             F.lit(table).alias("table_name"),
             F.lit(c).alias("column_name"),
             F.lit(rule).alias("rule"),
@@ -87,11 +87,8 @@ def rule_violations(df: DataFrame, table: str, not_null: Sequence[str], widths:
             F.col(alias).cast("bigint").alias("violations"),
         )
         for c, rule, limit, alias in rules
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ])
+    return counts.select(F.inline(rows))
 
 
 def reject_reason(not_null: Sequence[str], widths: Sequence[tuple[str, int]], conditions: dict | None = None):

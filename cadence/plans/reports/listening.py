@@ -185,14 +185,17 @@ def level_changes(spark: SparkSession, root: str) -> DataFrame:
 # Approximate reports ----------------------------------------------------------------
 
 
-def approx_daily_listeners(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct listeners per UTC day (HyperLogLog++, relative standard deviation ``rsd``)."""
+def approx_daily_listeners(spark: SparkSession, root: str, bits: int = 14) -> DataFrame:
+    """Approximate distinct listeners per UTC day (HyperLogLog sketches of ``2**bits`` buckets).
+
+    Small sketches list their values, so days with few listeners are counted almost exactly.
+    """
     configure(spark)
     plays = filter_plays(tables.listen_log(spark, root)).where(
         F.col("ts").isNotNull() & (F.col("userId") != F.lit(""))
     )
     return plays.groupBy(epoch_ms_to_date("ts").alias("day")).agg(
-        F.approx_count_distinct("userId", rsd=rsd).alias("approx_listeners")
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", F.lit(bits))).alias("approx_listeners")
     )
 
 

@@ -15,11 +15,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.operators.select import filter_plays
 from cadence.plans.hourly.builders import build_songplays
 from cadence.plans.validation.inputs import file_day
 from cadence.session import configure, fresh_dir, input_tag
 from cadence.sinks.files import write_partitions_dynamic
 from cadence.sources import tables
+from cadence.streaming.logs import read_or_empty
 
 FACT_COLUMNS = (
     ("playid", "string"), ("start_time", "timestamp"), ("userid", "int"), ("level", "string"), ("songid", "string"),
@@ -48,7 +50,8 @@ def backfill(
     _ensure_table(spark, table, target)
     spread = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     write_partitions_dynamic(fact, target, ["file_day"], salt=spread)
-    with_rows = {r[0] for r in fact.select("file_day").distinct().collect()}
+    # Every play gives at least one fact row, so the log alone tells which days have any.
+    with_rows = {r[0] for r in filter_plays(rows).select("file_day").distinct().collect()}
     day = first_day
     cols = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in FACT_COLUMNS)
     while day <= last_day:
@@ -58,7 +61,8 @@ def backfill(
                 f"SELECT {cols} WHERE false"
             )
         day += dt.timedelta(days=1)
-    stored = spark.read.parquet(target)
+    schema = ", ".join(f"{c} {t}" for c, t in (*FACT_COLUMNS, ("file_day", "date")))
+    stored = read_or_empty(spark, target, schema)
     return stored.where(F.col("file_day").between(F.lit(first_day), F.lit(last_day))).select(
         *[c for c, _ in FACT_COLUMNS], "file_day"
     )
