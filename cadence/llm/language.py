@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 256
 FILTERS = 16  # of each width
 WIDTHS = (2, 4)  # bytes; one table for each pair of bytes
-SLICE_WINDOWS = 2_000
+SLICE_TEXTS = 500  # texts whose windows are built at once
 SAMPLE_PER_LANGUAGE = 800
 MAX_LANGUAGES = 256
 MIN_SHARE = 0.001
@@ -183,8 +183,8 @@ def detect_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, SLICE_WINDOWS):
-                part = batch.slice(first, SLICE_WINDOWS)
+            for first in range(0, batch.num_rows, SLICE_TEXTS):
+                part = batch.slice(first, SLICE_TEXTS)
                 windows, rows = text_windows(part.column("text"))
                 mean = np.add.reduceat(network.predict(windows), np.cumsum(rows) - rows) / rows[:, None]
                 best = mean.argmax(1)

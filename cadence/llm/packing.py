@@ -22,8 +22,9 @@ from cadence.llm.stored import stored
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
-SLICE_BYTES = 8_000_000  # text encoded at once
-CACHED_WORDS = 600_000
+SLICE_BYTES = 4_000_000  # text encoded at once
+CACHED_WORDS = 300_000
+CALL_WORDS = 10_000  # the tokenizer's own results take much more room than the ids
 
 
 class WordEncoder:
@@ -38,14 +39,16 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def words(self, words: list[str]) -> list[np.ndarray]:
+    def words(self, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known, new = {}, words
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+        for first in range(0, len(new), CALL_WORDS):
+            part = new[first : first + CALL_WORDS]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
         return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
