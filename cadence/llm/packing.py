@@ -8,6 +8,7 @@ records every piece, so only the last sequence needs padding.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,11 +27,25 @@ SLICE_BYTES = 4_000_000  # text encoded at once
 CACHED_WORDS = 300_000
 CALL_WORDS = 10_000  # the tokenizer's own results take much more room than the ids
 
+# Words of printable ASCII and Latin-1 letters need no normalising but lower case. This is how the vocabulary splits them.
+LATIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+LATIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in the vocabulary: itself if visible, else the next one from 256 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+BYTE_LETTERS = _byte_letters()
+
 
 class WordEncoder:
     """Token ids of texts whose vocabulary never joins characters across a space or line break.
 
-    Every distinct word of a slice of text is encoded once, by the tokenizer itself; frequent words are remembered.
+    Every distinct word of a slice of text is encoded once, by the tokenizer itself; recent words are remembered. Plain
+    Latin words go straight to its merge table and share the ids of equal pieces.
     """
 
     def __init__(self, path: str):
@@ -40,11 +55,27 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def plain(self, word: str) -> bytes:
+        """Ids of a word that matches :data:`LATIN_WORD`."""
+        found = []
+        for piece in LATIN_PIECES.findall(word.lower()):
+            ids = self.pieces.get(piece)
+            if ids is None:
+                tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_LETTERS))
+                ids = self.pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+            found.append(ids)
+        return b"".join(found)
 
     def words(self, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known, new = {}, words
+        if len(self.pieces) > CACHED_WORDS:
+            self.pieces = {}
+        self.known.update((w, self.plain(w)) for w in new if LATIN_WORD.fullmatch(w))
+        new = [w for w in new if w not in self.known]
         for first in range(0, len(new), CALL_WORDS):
             part = new[first : first + CALL_WORDS]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)

@@ -98,9 +98,12 @@ def test_packing_holds_every_token_once(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    latin = "".join(map(chr, range(33, 256)))  # every visible character, and some others, next to each other
     rows = [r for r in _texts() + ODD if r[0] is not None][:-1]
+    rows += [(960, f"{latin} We'LL {latin[::-1]} ÀÉß¼ e\u0301 J\u030c <|endoftext|>"), (961, " ".join(latin))]
     pieces = packed_pieces(_docs(spark, rows).repartition(3), path, sequence_tokens=64).collect()
     tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
     want = {d: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], "<u4") for d, t in rows}
     got, places = {}, {}
     for p in sorted(pieces, key=lambda p: (p["doc_id"], p["start"])):
