@@ -44,7 +44,7 @@ class Frequencies:
     @property
     def common(self) -> float:
         mean = float(self.counts.mean())
-        return mean + 5 * mean**0.5 + 10
+        return mean + 3 * mean**0.5 + 6
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
         return self.counts[(shingles >> np.uint64(20)).astype(np.int64) % len(self.counts)]
