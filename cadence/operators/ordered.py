@@ -3,11 +3,10 @@
 ``lag`` over ``Window.partitionBy(group)`` puts every row of a group into one
 task; a listener with a third of all events would then run alone.  Here the rows
 are range-partitioned on (group, order), so a large group spreads over several
-partitions, and each partition is scanned once in order by an Arrow-batched
-``mapInPandas`` step.  Only the first row of each partition lacks its
-predecessor inside the partition; that comes from the last row of the nearest
-non-empty earlier partition, a table with one row per partition that is joined
-back by broadcast.  The ranged rows are checkpointed so both passes agree.
+partitions, and ``lag`` looks back within one partition's share of a group.  Only
+the first row of a share lacks its predecessor; that is the last row of the
+nearest non-empty earlier partition, a table with one row per partition that is
+joined back by broadcast.  The ranged rows are checkpointed so both passes agree.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cadence.session import checkpoint_dir
 
@@ -37,51 +35,9 @@ def previous_in_order(
     n = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     ranged = (
         df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys])
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in keys])
         .withColumn("__pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    value_type = ranged.schema[value].dataType
-    out_schema = T.StructType(
-        list(ranged.schema.fields)
-        + [T.StructField(name, value_type, True), T.StructField("__head", T.BooleanType(), False)]
-    )
-
-    # The scan runs in Python workers; it refers to nothing of this package, so workers
-    # need only pandas, not this library, on their path.
-    def scan(batches):
-        import pandas as pd
-
-        def same(a, b) -> bool:
-            a_null = a is None or (isinstance(a, float) and pd.isna(a))
-            b_null = b is None or (isinstance(b, float) and pd.isna(b))
-            return a_null and b_null if (a_null or b_null) else a == b
-
-        last_group = None
-        last_value = None
-        started = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = list(zip(*[pdf[c].tolist() for c in group]))
-            values = pdf[value].tolist()
-            prev, head = [], []
-            for g, v in zip(groups, values):
-                if not started:
-                    prev.append(None)
-                    head.append(True)
-                    started = True
-                else:
-                    same_group = all(same(a, b) for a, b in zip(g, last_group))
-                    prev.append(last_value if same_group else None)
-                    head.append(False)
-                last_group, last_value = g, v
-            pdf = pdf.copy()
-            pdf[name] = pd.Series(prev, index=pdf.index, dtype=object)
-            pdf["__head"] = head
-            yield pdf
-
-    scanned = ranged.mapInPandas(scan, out_schema)
     tails = ranged.groupBy("__pid").agg(
         F.max(F.struct(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(keys)], F.col(value).alias("__v"))).alias(
             "__last"
@@ -91,11 +47,14 @@ def previous_in_order(
     carry = tails.select(
         "__pid", F.last("__last", ignorenulls=True).over(before).alias("__carry")
     ).where(F.col("__carry").isNotNull())
-    fixed = scanned.join(F.broadcast(carry), "__pid", "left")
-    same_group = F.lit(True)
+
+    share = Window.partitionBy("__pid", *group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    # A struct tells a missing predecessor from one whose value is NULL.
+    looked_back = ranged.withColumn("__prev", F.lag(F.struct(F.col(value).alias("v"))).over(share))
+    same_group = F.col("__carry").isNotNull()
     for i, c in enumerate(group):
         same_group = same_group & F.col(c).eqNullSafe(F.col(f"__carry.__k{i}"))
-    resolved = F.when(
-        F.col("__head"), F.when(F.col("__carry").isNotNull() & same_group, F.col("__carry.__v"))
-    ).otherwise(F.col(name))
-    return fixed.withColumn(name, resolved).drop("__pid", "__head", "__carry")
+    previous = F.when(F.col("__prev").isNotNull(), F.col("__prev.v")).when(same_group, F.col("__carry.__v"))
+    return looked_back.join(F.broadcast(carry), "__pid", "left").withColumn(name, previous).drop(
+        "__pid", "__prev", "__carry"
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import calendar_parts, epoch_ms_to_timestamp, to_float32
@@ -89,15 +89,19 @@ def match_plays(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataF
     return lookup_song_ids(plays.withColumn("__length", to_float32("length")), candidates).drop("__length")
 
 
-def songplay_rows(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Fact rows without the key, keeping the arrival columns for ordering."""
+def timed_plays(log: DataFrame) -> DataFrame:
+    """Plays with their start time, the arrival columns for ordering and what the fact needs."""
     plays = plays_of(log).select(
         *ARRIVAL, "ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist", "length"
     )
-    matched = match_plays(plays, songs, artists)
-    return matched.select(
-        *ARRIVAL,
-        epoch_ms_to_timestamp("ts").alias("start_time"),
+    return plays.withColumn("start_time", epoch_ms_to_timestamp("ts"))
+
+
+def resolve_songplays(numbered: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Fact rows of plays that have their ``songplay_id``, with the ids of their song and artist."""
+    return match_plays(numbered, songs, artists).select(
+        "songplay_id",
+        "start_time",
         F.col("userId").try_cast("int").alias("user_id"),
         "level",
         "song_id",
@@ -109,10 +113,12 @@ def songplay_rows(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataF
 
 
 def build_songplays(log: DataFrame, songs: DataFrame, artists: DataFrame, start=0) -> DataFrame:
-    """Every play once, keyed densely from ``start`` in order of start_time, src_file, src_line."""
-    rows = songplay_rows(log, songs, artists)
-    keyed = dense_key(rows, ["start_time", *ARRIVAL], name="songplay_id", start=start)
-    return keyed.select(*SONGPLAY_COLUMNS)
+    """Every play once, keyed densely from ``start`` in order of start_time, src_file, src_line.
+
+    Matching songs neither adds nor drops plays, so the keys are given before that join.
+    """
+    numbered = dense_key(timed_plays(log), ["start_time", *ARRIVAL], name="songplay_id", start=start)
+    return resolve_songplays(numbered, songs, artists)
 
 
 # Queries over an input folder -------------------------------------------------
@@ -150,5 +156,10 @@ def relational_songplays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """The first ``n`` fact rows by songplay_id, as shown after each load."""
-    return relational_songplays(spark, root).orderBy("songplay_id").limit(n)
+    """The first ``n`` fact rows by songplay_id, as shown after each load; only these are numbered and matched."""
+    configure(spark)
+    catalog = tables.song_catalog(spark, root)
+    order = ["start_time", *ARRIVAL]
+    first = timed_plays(tables.listen_log(spark, root)).orderBy(*order).limit(n)
+    numbered = first.withColumn("songplay_id", F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1)
+    return resolve_songplays(numbered, build_songs(catalog), build_artists(catalog)).orderBy("songplay_id")

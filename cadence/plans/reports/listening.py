@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import epoch_ms_to_date, epoch_ms_to_timestamp, weekday_monday0
 from cadence.operators.ordered import previous_in_order
 from cadence.operators.select import PLAY_PAGE, filter_plays
-from cadence.plans.relational.builders import build_artists, build_songs, songplay_rows
+from cadence.plans.relational.builders import build_artists, build_songs, match_plays, plays_of
 from cadence.session import configure
 from cadence.sources import tables
 
@@ -27,17 +27,25 @@ def _non_empty_user(c: str = "userId"):
 # Star-schema rankings ----------------------------------------------------------
 
 
-def _star(spark: SparkSession, root: str):
+def _catalog_plays(spark: SparkSession, root: str, **by: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Plays per catalog song, its artist and the values ``by``; then the songs and artists.
+
+    Plays are counted per logged title, artist and length first, so the search for
+    their song sees each of these once, however popular it is.
+    """
     configure(spark)
     catalog = tables.song_catalog(spark, root)
     songs, artists = build_songs(catalog), build_artists(catalog)
-    return songplay_rows(tables.listen_log(spark, root), songs, artists), songs, artists
+    logged = ("song", "artist", "length")
+    plays = plays_of(tables.listen_log(spark, root)).select(*logged, *[c.alias(name) for name, c in by.items()])
+    counts = plays.groupBy(*logged, *by).agg(F.count(F.lit(1)).alias("plays"))
+    matched = match_plays(counts, songs, artists).where(F.col("song_id").isNotNull())
+    return matched.groupBy("song_id", "artist_id", *by).agg(F.sum("plays").alias("plays")), songs, artists
 
 
-def build_top_songs(songplays: DataFrame, songs: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most played songs; counts are taken before the (key-unique) dimension joins."""
-    counts = songplays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
-    named = counts.join(songs.select("song_id", "title", "artist_id"), "song_id", "left").join(
+def build_top_songs(counts: DataFrame, songs: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most played songs of ``counts`` (``song_id``, ``artist_id``, ``plays``) with title and artist name."""
+    named = counts.join(songs.select("song_id", "title"), "song_id", "left").join(
         artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id", "left"
     )
     return named.select("song_id", "title", "artist_name", "plays").orderBy(
@@ -47,15 +55,14 @@ def build_top_songs(songplays: DataFrame, songs: DataFrame, artists: DataFrame,
 
 def top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Which songs do users play most: the ``k`` most played catalog songs."""
-    plays, songs, artists = _star(spark, root)
-    return build_top_songs(plays, songs, artists, k)
+    return build_top_songs(*_catalog_plays(spark, root), k)
 
 
 def top_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most played artists with play and distinct listener counts."""
-    plays, _, artists = _star(spark, root)
-    counts = plays.where(F.col("artist_id").isNotNull()).groupBy("artist_id").agg(
-        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
+    plays, _, artists = _catalog_plays(spark, root, user_id=F.col("userId").try_cast("int"))
+    counts = plays.groupBy("artist_id").agg(
+        F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("listeners")
     )
     return (
         counts.join(artists.select("artist_id", "name"), "artist_id", "left")
@@ -71,12 +78,8 @@ def top_songs_per_level(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     ``row_number() <= k`` lets Spark insert a partial group limit before the
     shuffle, so each task sends at most ``k`` rows per level.
     """
-    plays, songs, _ = _star(spark, root)
-    counts = (
-        plays.where(F.col("song_id").isNotNull() & F.col("level").isNotNull())
-        .groupBy("level", "song_id")
-        .agg(F.count(F.lit(1)).alias("plays"))
-    )
+    plays, songs, _ = _catalog_plays(spark, root, level=F.col("level"))
+    counts = plays.where(F.col("level").isNotNull())
     w = Window.partitionBy("level").orderBy(F.col("plays").desc(), F.col("song_id").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.join(songs.select("song_id", "title"), "song_id", "left").select(
@@ -269,13 +272,8 @@ def top_songs_per_day(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     Plays are counted per (day, song) first; ``row_number() <= k`` per day then
     lets Spark keep at most ``k`` rows per day in each task before the shuffle.
     """
-    plays, songs, _ = _star(spark, root)
-    counts = (
-        plays.where(F.col("song_id").isNotNull())
-        .groupBy(F.to_date("start_time").alias("day"), "song_id")
-        .agg(F.count(F.lit(1)).alias("plays"))
-    )
-    w = Window.partitionBy("day").orderBy(F.col("plays").desc(), F.col("song_id").asc())
+    counts, songs, _ = _catalog_plays(spark, root, day=epoch_ms_to_date("ts"))
+    w =Window.partitionBy("day").orderBy(F.col("plays").desc(), F.col("song_id").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.join(songs.select("song_id", "title"), "song_id", "left").select(
         "day", "rank", "song_id", "title", "plays"

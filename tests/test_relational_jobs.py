@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from cadence.plans.relational import relational_users
 from cadence.plans.relational.daily import apply_daily_upserts, constraint_violations
 from cadence.plans.relational.export import DERBY_DRIVER, export_relational
-from cadence.plans.relational.load import RelationalStore, relational_rejects, run_relational
+from cadence.plans.relational.load import RelationalStore, relational_load, relational_rejects, run_relational
 from cadence.plans.sqltext import sql_text
 from cadence.plans.transform import PLAYS_PER_LEVEL_SQL, run_transform
+from cadence.session import input_tag
 from cadence.sinks.jdbc import read_jdbc
 from tests.conftest import assert_same_rows, duck
 
@@ -20,6 +21,27 @@ def _inputs(spark, root):
     return spark.read.parquet(f"{root}/song_catalog.parquet"), spark.read.parquet(f"{root}/listen_log.parquet")
 
 
+def test_catalog_first_and_log_later_equal_one_load(spark, any_root):
+    target = tempfile.mkdtemp(prefix="cadence-rel-")
+    catalog, log = _inputs(spark, any_root)
+    run_relational(spark, catalog, log.limit(0), target)
+    run_relational(spark, catalog.limit(0), log, target)
+    assert_same_rows(RelationalStore(spark, target).table("songplays"), sql_text(PKG, "relational_load"), any_root)
+
+
+def test_named_tables_hold_the_loaded_rows(spark, small_root):
+    target = tempfile.mkdtemp(prefix="cadence-rel-")
+    run_relational(spark, *[t.limit(5) for t in _inputs(spark, small_root)], target)
+    relational_load(spark, small_root, target)
+    store = RelationalStore(spark, target)
+    namespace = f"cadence_relational_{input_tag(target)}"
+    for name in ("songplays", "songs", "artists", "time", "users"):
+        stored = store.table(name, latest_only=name == "users")
+        named = spark.table(f"`{namespace}`.`{name}`").drop("batch")
+        assert stored.count() == named.count() > 0
+        assert named.exceptAll(stored).isEmpty()
+
+
 def test_load_equals_fact_minus_rejects_and_reruns_change_nothing(spark, any_root):
     target = tempfile.mkdtemp(prefix="cadence-rel-")
     catalog, log = _inputs(spark, any_root)
@@ -113,7 +135,7 @@ def test_failed_run_leaves_nothing_visible_and_rerun_recovers(spark, small_root,
     with pytest.raises(RuntimeError):
         run_relational(spark, catalog, log, target)
     store = RelationalStore(spark, target)
-    assert store.batches == []
+    assert store.latest is None
     assert store.table("songs").count() == 0
     monkeypatch.undo()
 
