@@ -31,7 +31,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 CELLS = 1 << 22  # counters of shingle frequency
 CHUNK = 1 << 12  # counters that travel together
-BLOCK_DOCS = 2_000  # documents compared all with all in one task
+PAIRED_DOCS = 24  # documents of one offered shingle that are paired directly; more of them meet at a hub
+BLOCK_DOCS = 2_000 # documents compared all with all in one task
 FILTER_BITS = 1 << 25
 
 
@@ -124,11 +125,15 @@ def _offered(docs: DataFrame, frequencies: Frequencies, width: int, percent: int
     )
 
 
-def _candidates(offered: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents (`a` < `b`) that share enough rare offered shingles. A rare shingle has few documents."""
-    offers_ = offered.select("doc_id", "size", "need", F.explode("rare").alias("shingle"))
-    several = F.count("*").over(Window.partitionBy("shingle")) > 1
-    offers_ = stored(offers_.withColumn("several", several).where("several").drop("several"), "near-copies-offers")
+def _rare_offers(offered: DataFrame) -> DataFrame:
+    """A row for each document and rare shingle it offers, with the number of documents that do (`times`, at least 2)."""
+    rows = offered.select("doc_id", "size", "need", F.explode("rare").alias("shingle"))
+    times = F.count("*").over(Window.partitionBy("shingle")).cast("int")
+    return stored(rows.withColumn("times", times).where("times > 1"), "near-copies-offers")
+
+
+def _candidates(offers_: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents (`a` < `b`) that share enough of these offers."""
     sides = [offers_.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "size", "need")]) for s in "ab"]
     alike = (F.col("doc_id_a") < F.col("doc_id_b")) & (
         100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
@@ -141,10 +146,15 @@ def _candidates(offered: DataFrame, percent: int) -> DataFrame:
     return pairs.where("shared >= need").select("a", "b")
 
 
-def _crowds(offered: DataFrame) -> DataFrame:
-    """`doc_id` and `hub`: documents that offer a frequent shingle, and that shingle's most typical document."""
+def _crowds(offered: DataFrame, many: DataFrame) -> DataFrame:
+    """`doc_id` and `hub`: documents that offer a frequent shingle, and that shingle's most typical document.
+
+    `many` holds the offers of rare shingles that turned out to have too many documents to pair.
+    """
     rare_share = F.size("rare") / F.col("size")
     rows = offered.where("size(often) > 0").select("doc_id", rare_share.alias("odd"), F.explode("often").alias("shingle"))
+    # Documents made up mostly of frequent shingles need 0 shared ones, and come first.
+    rows = rows.unionByName(many.select("doc_id", F.col("need").cast("double").alias("odd"), "shingle"))
     hubs = rows.groupBy("shingle").agg(F.min(F.struct("odd", "doc_id"))["doc_id"].alias("hub"))
     return rows.join(hubs, "shingle").select("doc_id", "hub").where("doc_id != hub").distinct()
 
@@ -255,7 +265,9 @@ def _crowd_links(crowds: DataFrame, stars: DataFrame, sets: DataFrame, percent:
     return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(link, "a long, b long")
 
 
-def near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT, cells: int = CELLS) -> DataFrame:
+def near_copies(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT, cells: int = CELLS, paired_docs: int = PAIRED_DOCS
+) -> DataFrame:
     """Groups of documents connected by similar texts.
 
     Takes `doc_id` (an integer) and `text`; returns one row per input row: `doc_id`, `n_shingles` and `component_id`,
@@ -273,8 +285,12 @@ def near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERC
     def first_of_class(rows: DataFrame) -> DataFrame:
         return rows.join(heads, ["name", "doc_id"], "left_semi").dropDuplicates(["doc_id", "name"])
 
-    crowds = stored(_crowds(first_of_class(offered.where("size(often) > 0"))), "near-copies-crowds")
-    pairs = stored(_candidates(first_of_class(offered.drop("often")), percent), "near-copies-pairs")
+    # Similar documents that share an offered shingle of many documents meet in its crowd; all others share only offers
+    # of few documents, whose pairs grow in proportion to the input.
+    rare = _rare_offers(first_of_class(offered.drop("often")))
+    often = first_of_class(offered.where("size(often) > 0"))
+    crowds = stored(_crowds(often, rare.where(F.col("times") > paired_docs)), "near-copies-crowds")
+    pairs = stored(_candidates(rare.where(F.col("times") <= paired_docs), percent), "near-copies-pairs")
     members = [pairs.select("a"), pairs.select("b"), crowds.select("doc_id"), crowds.select("hub")]
     wanted = members[0].union(members[1]).union(members[2]).union(members[3])
     sets = stored(_sets(docs, wanted, width).dropDuplicates(["doc_id", "shingles"]), "near-copies-sets")

@@ -69,9 +69,9 @@ def _components(rows, width=5, percent=75):
     return {d: (len(sets[d]), least[d]) for d in sets}
 
 
-@pytest.mark.parametrize("cells", [1 << 8, 1 << 22])
-def test_near_copies_equal_all_pairs(spark, cells):
-    """With few counters nearly every shingle counts as frequent, with many nearly none."""
+@pytest.mark.parametrize(("cells", "paired_docs"), [(1 << 8, 24), (1 << 22, 24), (1 << 22, 2)])
+def test_near_copies_equal_all_pairs(spark, cells, paired_docs):
+    """With few counters nearly every shingle counts as frequent, with many nearly none; then most meet at hubs."""
     rng = random.Random(3)
     crowd = [f"w{i}" for i in range(60)]
     rows = _texts(n=90) + [r for r in ODD if r[0] is not None]
@@ -80,7 +80,7 @@ def test_near_copies_equal_all_pairs(spark, cells):
         for _ in range(rng.randint(0, 3)):
             words[rng.randrange(60)] = f"other{rng.random()}"
         rows.append((i, " ".join(words)))
-    found = near_copies(_docs(spark, rows), cells=cells).collect()
+    found = near_copies(_docs(spark, rows), cells=cells, paired_docs=paired_docs).collect()
     want = _components(rows)
     assert len(found) == len(rows)
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == want
