@@ -135,15 +135,19 @@ def key_violations_report(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     log, catalog = tables.listen_log(spark, root), tables.song_catalog(spark, root)
     events, staged_catalog = stage_events(log), stage_catalog(catalog)
-    fact = build_songplays(log, catalog)
+    # The time table has one row per fact row, so both tables' keys are counted in one pass over the joined fact.
     second = F.date_format("start_time", "yyyy-MM-dd HH:mm:ss")
+    keys = F.create_map(F.lit("hourly_songplays"), F.col("playid"), F.lit("hourly_time"), second)
+    fact_keys = build_songplays(log, catalog).select(F.explode(keys).alias("table_name", "key_value"))
+    repeated = fact_keys.where("key_value is not null").groupBy("table_name", "key_value").agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
     parts = [
         key_violations(wh_users(events), "warehouse_users", "user_id"),
         key_violations(wh_songs(staged_catalog), "warehouse_songs", "song_id"),
         key_violations(wh_artists(staged_catalog), "warehouse_artists", "artist_id"),
-        key_violations(fact, "hourly_songplays", "playid"),
+        repeated.where("row_count > 1"),
         key_violations(build_users(log), "hourly_users", "userid"),
         key_violations(build_songs(catalog), "hourly_songs", "songid"),
-        key_violations(build_time(fact), "hourly_time", "start_time", as_text=second),
     ]
     return reduce(DataFrame.unionByName, parts)
