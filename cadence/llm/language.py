@@ -24,8 +24,7 @@ FILTERS = 16  # of each width
 WIDTHS = (2, 4)  # bytes; one table for each pair of bytes
 SLICE_TEXTS = 500  # texts whose windows are built at once
 SAMPLE_PER_LANGUAGE = 800
-MAX_LANGUAGES = 256
-MIN_SHARE = 0.001
+SAMPLE_IN_ALL = 256 * SAMPLE_PER_LANGUAGE  # with more languages than that, each gives fewer texts
 
 _PAD = 127
 
@@ -144,26 +143,31 @@ def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out.reshape(-1, WINDOW_BYTES), rows
 
 
-def train_language_model(
-    labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES
-) -> ByteNetwork:
-    """Fit the network on `text` and `lang` of about `per_language` documents of each language.
+def labelled_pieces(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], DataFrame]:
+    """All languages of a table with `text` and `lang`, and pieces of about `per_language` texts of each.
 
-    Rows without text or `lang` are left out, as are languages beyond the `max_languages` most frequent ones and those
-    with under a thousandth of the most frequent one's rows. The sample is chosen by a hash of the text, so it is the
-    same whatever the partitions. From each sampled text a window at a hashed place is used.
+    Rows without text or `lang` are left out. Texts are chosen by their hash, so the pieces are the same whatever the
+    partitions. The piece of a text (`lang`, `piece`, `h`) begins at a hashed place.
     """
     labelled = labelled.select("text", "lang").where("lang is not null and length(text) > 0")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    counts = [r for r in counts if r["count"] >= MIN_SHARE * counts[0]["count"]]
-    languages = sorted(r["lang"] for r in counts)
-    if not languages:
-        return ByteNetwork.fresh([UNDETERMINED])
-    shares = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, per_language / r["count"]))])
+    counts = labelled.groupBy("lang").count().collect()
+    each = min(per_language, max(SAMPLE_IN_ALL // max(len(counts), 1), 1))
+    shares = labelled.sparkSession.createDataFrame(
+        [(r["lang"], each / r["count"]) for r in counts], "share_lang string, share double"
+    )
     hashed = F.xxhash64("text")
     begin = F.pmod(hashed, F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1))).cast("int") + 1
-    chosen = labelled.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
-    sample = chosen.select("lang", F.substr("text", begin, F.lit(WINDOW_BYTES)).alias("piece"), hashed.alias("h"))
+    draw = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) / 1_000_000
+    chosen = labelled.join(F.broadcast(shares), (F.col("lang") == F.col("share_lang")) & (draw < F.col("share")))
+    pieces = chosen.select("lang", F.substr("text", begin, F.lit(WINDOW_BYTES)).alias("piece"), hashed.alias("h"))
+    return sorted(r["lang"] for r in counts), pieces
+
+
+def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork:
+    """Fit the network on `text` and `lang` of about `per_language` documents of each language, however rare it is."""
+    languages, sample = labelled_pieces(labelled, per_language)
+    if not languages:
+        return ByteNetwork.fresh([UNDETERMINED])
     rows = sample.toPandas().sort_values(["h", "lang"])
     rng = np.random.default_rng(5)
     # A third of the pieces are cut short, as short documents are.
