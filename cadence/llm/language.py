@@ -6,6 +6,9 @@ trained in numpy on a bounded sample of labelled documents.
 
 A filter's answer is a sum over neighbouring byte pairs, so its weights are held as one table per pair position; a table
 lookup replaces the products of an ordinary convolution.
+
+The network always prefers some language, also for texts in none that it knows. So each language keeps the three-byte
+sequences that its sample holds; a text in which too few of them occur doesn't fit its language.
 """
 
 from __future__ import annotations
@@ -25,6 +28,11 @@ WIDTHS = (2, 4)  # bytes; one table for each pair of bytes
 SLICE_TEXTS = 500  # texts whose windows are built at once
 SAMPLE_PER_LANGUAGE = 800
 SAMPLE_IN_ALL = 256 * SAMPLE_PER_LANGUAGE  # with more languages than that, each gives fewer texts
+SEEN = 3  # times that a sequence occurs in the sample of its language
+PLACES = 1 << 17  # for sequences, of each language
+FIT = 0.85  # of the share that all but a hundredth of a language's held-out texts reach
+MIN_JUDGED = 50  # held-out texts of a language; with fewer, every text with letters fits it
+BENEFIT = 20  # sequences that every text has for its language, so that a few odd ones don't decide on a short text
 
 _PAD = 127
 
@@ -44,16 +52,30 @@ def _byte_classes() -> np.ndarray:
 
 
 _CLASSES = _byte_classes()
+_LETTERS = np.isin(np.arange(128), np.concatenate([_CLASSES[97:123], _CLASSES[128:]])).astype(np.int8)
+_LETTERS[48] = -2  # digits: numbers and codes stand in texts of any language
+
+
+def letter_sequences(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place for every three bytes in a row, and whether at least two of them belong to letters and none is a digit."""
+    letters = _LETTERS[windows]
+    counted = (letters[:, :-2] + letters[:, 1:-1] + letters[:, 2:] >= 2) & (windows[:, 2:] != _PAD)
+    return windows[:, :-2] << 10 ^ windows[:, 1:-1] << 5 ^ windows[:, 2:], counted
 
 
 @dataclass
 class ByteNetwork:
-    """Weights: `tables[t][pair, filter]` for the pair positions of all widths, `dense[filter, language]`, `bias`."""
+    """Weights: `tables[t][pair, filter]` for the pair positions of all widths, `dense[filter, language]`, `bias`.
+
+    `known[language]` has a bit for each place of a sequence, `least[language]` the share of known ones that fits.
+    """
 
     languages: list[str]
     tables: list[np.ndarray]
     dense: np.ndarray
     bias: np.ndarray
+    known: np.ndarray
+    least: np.ndarray
 
     @classmethod
     def fresh(cls, languages: list[str], seed: int = 7) -> ByteNetwork:
@@ -62,7 +84,8 @@ class ByteNetwork:
         for table in tables:
             table[_PAD::128] = table[_PAD * 128 :] = -1.0  # padding is never the strongest answer of a trained filter
         features = FILTERS * len(WIDTHS)
-        return cls(languages, tables, rng.normal(0, 0.1, (features, len(languages))), np.zeros(len(languages)))
+        dense, bias = rng.normal(0, 0.1, (features, len(languages))), np.zeros(len(languages))
+        return cls(languages, tables, dense, bias, np.zeros((len(languages), PLACES // 8), np.uint8), bias.copy())
 
     def pairs(self, windows: np.ndarray) -> np.ndarray:
         return windows[:, :-1] * 128 + windows[:, 1:]
@@ -124,6 +147,30 @@ class ByteNetwork:
                         self._step(self.tables[table].reshape(-1), past[table].reshape(-1), where, slope)
                         table += 1
 
+    def surplus(self, windows: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        """How many more known sequences each window has than it needs to fit the language given for it."""
+        places, counted = letter_sequences(windows)
+        known = self.known[languages[:, None], places >> 3] >> (places & 7) & counted
+        return known.sum(1) - self.least[languages] * counted.sum(1)
+
+    def learn_sequences(self, windows: np.ndarray, labels: np.ndarray) -> None:
+        """Keep each language's sequences; every second window is held out first, to find which share of them fits."""
+
+        def keep(windows: np.ndarray, labels: np.ndarray) -> None:
+            for language in range(len(self.languages)):
+                places, counted = letter_sequences(windows[labels == language])
+                seen = np.bincount(places[counted], minlength=PLACES) >= SEEN
+                self.known[language] = np.packbits(seen, bitorder="little")
+
+        keep(windows[::2], labels[::2])
+        held_out, theirs = windows[1::2], labels[1::2]
+        total = letter_sequences(held_out)[1].sum(1)
+        known = self.surplus(held_out, self.predict(held_out).argmax(1))
+        share = (known + BENEFIT) / (total + BENEFIT)
+        for language in np.flatnonzero(np.bincount(theirs, minlength=len(self.languages)) >= MIN_JUDGED):
+            self.least[language] = FIT * np.quantile(share[theirs == language], 0.01)
+        keep(windows, labels)
+
     @staticmethod
     def _step(weights: np.ndarray, past: np.ndarray, where, slope: np.ndarray, rate: float = 0.1) -> None:
         past[where] += slope * slope
@@ -174,15 +221,18 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
     pieces = [p if rng.random() < 0.67 else p[: int(rng.integers(8, 128))] for p in rows["piece"]]
     windows, per_text = text_windows(pa.array([p.encode()[:WINDOW_BYTES] for p in pieces], pa.binary()))
     network = ByteNetwork.fresh(languages)
-    network.train(windows, np.searchsorted(languages, rows["lang"].to_numpy(str)))
+    labels = np.searchsorted(languages, rows["lang"].to_numpy(str))
+    network.train(windows, labels)
+    network.learn_sequences(windows, labels)
     return network
 
 
 def detect_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """The most likely language of every whole text.
 
-    Takes `doc_id` and `text`; returns one row per input row: `doc_id`, `lang_pred` and `score`, the windows' mean
-    probability of that language. A null text or one without a letter is `und` with score 0.
+    Takes `doc_id` and `text`; returns one row per input row: `doc_id`, `lang_pred`, `score`, the windows' mean
+    probability of that language, and `fits`, whether the text resembles the languages found in its windows. A null text
+    or one without a letter is `und` with score 0 and doesn't fit.
     """
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,16 +240,20 @@ def detect_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
             for first in range(0, batch.num_rows, SLICE_TEXTS):
                 part = batch.slice(first, SLICE_TEXTS)
                 windows, rows = text_windows(part.column("text"))
-                mean = np.add.reduceat(network.predict(windows), np.cumsum(rows) - rows) / rows[:, None]
+                each, begin = network.predict(windows), np.cumsum(rows) - rows
+                mean = np.add.reduceat(each, begin) / rows[:, None]
                 best = mean.argmax(1)
+                surplus = np.add.reduceat(network.surplus(windows, each.argmax(1)), begin)
+                fits = surplus + BENEFIT * (1 - network.least[best]) >= 0
                 lettered = np.array(part.column("lettered"), bool)
                 names = np.where(lettered, np.array(network.languages, object)[best], UNDETERMINED)
                 score = np.where(lettered, mean[np.arange(len(best)), best], 0.0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(names, pa.string()), pa.array(np.clip(score, 0, 1))],
-                    names=["doc_id", "lang_pred", "score"],
+                    [part.column("doc_id"), pa.array(names, pa.string()), pa.array(np.clip(score, 0, 1)), pa.array(fits & lettered)],
+                    names=["doc_id", "lang_pred", "score", "fits"],
                 )
 
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", text.alias("text"), text.rlike(r"\p{L}").alias("lettered"))
-    return texts.mapInArrow(detect, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(detect, f"doc_id {kind}, lang_pred string, score double, fits boolean")

@@ -20,8 +20,6 @@ from cadence.llm.secrets import redact
 from cadence.llm.stored import stored
 from cadence.sources.tables import read_table
 
-MIN_LANGUAGE_SCORE = 0.3  # below this, a text resembles no learned language
-
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """`docs` without those whose `doc_id` is in `dropped`; documents without an id stay."""
@@ -31,7 +29,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters and those that resemble no language of the labelled ones."""
     found = detect_languages(docs, train_language_model(docs))
-    return _without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SCORE)))
+    return _without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | ~F.col("fits")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
