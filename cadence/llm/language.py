@@ -193,10 +193,10 @@ def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def labelled_pieces(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], DataFrame]:
     """All languages of a table with `text` and `lang`, and pieces of about `per_language` texts of each.
 
-    Rows without text or `lang` are left out. Texts are chosen by their hash, so the pieces are the same whatever the
+    Rows without text or `lang` are left out, as are those labelled `und`. Texts are chosen by their hash, so the pieces are the same whatever the
     partitions. The piece of a text (`lang`, `piece`, `h`) begins at a hashed place.
     """
-    labelled = labelled.select("text", "lang").where("lang is not null and length(text) > 0")
+    labelled = labelled.select("text", "lang").where(F.expr("length(text) > 0") & (F.col("lang") != UNDETERMINED))
     counts = labelled.groupBy("lang").count().collect()
     each = min(per_language, max(SAMPLE_IN_ALL // max(len(counts), 1), 1))
     shares = labelled.sparkSession.createDataFrame(
@@ -232,7 +232,8 @@ def detect_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
     Takes `doc_id` and `text`; returns one row per input row: `doc_id`, `lang_pred`, `score`, the windows' mean
     probability of that language, and `fits`, whether the text resembles the languages found in its windows. A null text
-    or one without a letter is `und` with score 0 and doesn't fit.
+    or one without a letter is `und` with score 0 and doesn't fit. If no language was learned, every text is `und`, and
+    those with letters fit.
     """
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

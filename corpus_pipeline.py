@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.copies import exact_copies
-from cadence.llm.language import UNDETERMINED, detect_languages, train_language_model
+from cadence.llm.language import detect_languages, train_language_model
 from cadence.llm.near_copies import near_copies
 from cadence.llm.packing import packed_pieces
 from cadence.llm.queries import tokenizer_file
@@ -27,9 +27,12 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters and those that resemble no language of the labelled ones."""
+    """Drop documents without letters and those that resemble no language of the labelled ones.
+
+    If no document is labelled, only those without letters are dropped.
+    """
     found = detect_languages(docs, train_language_model(docs))
-    return _without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | ~F.col("fits")))
+    return _without(docs, found.where("not fits"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
