@@ -2,14 +2,17 @@
 
 Assigned passwords and tokens, cloud access keys and long hexadecimal strings are always reported. Other values that
 follow a credential word are judged by the fewest guesses that would find them: the cheapest way to cut the value into
-common words, dates, repeats, keyboard walks and random characters, found by dynamic programming.
+common words, dates, repeats, keyboard walks and random characters, found by dynamic programming. Such a value may reach
+beyond a known shape that ends at its first symbol; both are reported then.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,9 +26,11 @@ BASE = {
 }
 KINDS = [*BASE, "guess"]
 CONTEXT = re.compile(
-    r"""(?ai:pwd|passphrase|passcode|credentials?|private_?key|access_?key|secret_?key|client_?secret|bearer|auth)"""
-    r"""["']?(?:\x20*[:=]\x20*|\x20+)["']?([!-&(-~]{8,})"""
+    r"""(?ai:pwd|passphrase|passcode|credentials?|private_?key|access_?key|secret_?key|client_?secret|bearer|auth"""
+    r"""|password|passwd|secret|token|api_?key)["']?(?:\x20*[:=]\x20*|\x20+)"""
+    r"""(?:"+([!#-~]{8,})|'+([!-&(-~]{8,})|(?!["'])([!-&(-~]{8,}))"""  # a quoted value ends at its quote
 )
+CLOSING = ",;:)]}>`\""  # at the end of a value, these more likely belong to the text around it
 MIN_ASSIGNED = 8
 MIN_GUESSES = 10.0  # decimal exponent
 
@@ -84,10 +89,17 @@ def find_secrets(text: str) -> list[tuple[int, int, str, float]]:
             value = match[1] if kind == "assign" else match[0]
             if kind != "assign" or len(value) >= MIN_ASSIGNED:
                 found.append((match.start(), match.end(), kind, guess_exponent(value)))
-    for match in CONTEXT.finditer(text):
-        covered = any(start < match.end() and match.start() < end for start, end, _, _ in found)
-        if not covered and any(c.isdigit() for c in match[1]) and (cost := guess_exponent(match[1])) >= MIN_GUESSES:
-            found.append((match.start(1), match.end(1), "guess", cost))
+    found.sort()
+    starts, ends = [s[0] for s in found], [0, *accumulate((s[1] for s in found), max)]
+    at = 0
+    while match := CONTEXT.search(text, at):
+        value, (start, at) = match[match.lastindex], match.span(match.lastindex)
+        if ends[bisect_right(starts, start)] >= start + len(value.rstrip(CLOSING)):
+            continue  # a known shape covers the whole value
+        if any(c.isdigit() for c in value) and (cost := guess_exponent(value)) >= MIN_GUESSES:
+            found.append((start, at, "guess", cost))
+        else:
+            at = start  # what stands here may be the next credential word
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -129,7 +141,8 @@ def _without(text: str, mark: str) -> str:
             continue
         if kind == "assign":  # the name before the value stays
             start = BASE["assign"].match(text, start).start(1)
-        parts += [text[at : max(start, at)], mark]
+        if start >= at:  # else the last mark stands for this secret too
+            parts += [text[at:start], mark]
         at = end
     return "".join(parts) + text[at:] if parts else text
 
