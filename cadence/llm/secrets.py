@@ -27,7 +27,7 @@ BASE = {
 KINDS = [*BASE, "guess"]
 CONTEXT = re.compile(
     r"""(?ai:pwd|passphrase|passcode|credentials?|private_?key|access_?key|secret_?key|client_?secret|bearer|auth"""
-    r"""|password|passwd|secret|token|api_?key)["']?(?:\x20*[:=]\x20*|\x20+)"""
+    r"""|password|passwd|secret|token|api_?key)["']?(?:(\x20*[:=]\x20*)|\x20+)"""
     r"""(?:"+([!#-~]{8,})|'+([!-&(-~]{8,})|(?!["'])([!-&(-~]{8,}))"""  # a quoted value ends at its quote
 )
 CLOSING = ",;:)]}>`\""  # at the end of a value, these more likely belong to the text around it
@@ -96,7 +96,8 @@ def find_secrets(text: str) -> list[tuple[int, int, str, float]]:
         value, (start, at) = match[match.lastindex], match.span(match.lastindex)
         if ends[bisect_right(starts, start)] >= start + len(value.rstrip(CLOSING)):
             continue  # a known shape covers the whole value
-        if any(c.isdigit() for c in value) and (cost := guess_exponent(value)) >= MIN_GUESSES:
+        # After blanks alone, a value without a digit is most likely the next word of a sentence.
+        if (match[1] or any(c.isdigit() for c in value)) and (cost := guess_exponent(value)) >= MIN_GUESSES:
             found.append((start, at, "guess", cost))
         else:
             at = start  # what stands here may be the next credential word
