@@ -95,7 +95,9 @@ def _spans(text: Column, kind: Kind, found: Column) -> Column:
         start = done["at"] + item["gap"]
         end = start + F.length(item["match"])
         before = F.substr(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
-        bonus = F.when(F.lower(before).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
+        after = F.substr(text, end + 1, F.lit(CONTEXT_CHARS))
+        near = F.lower(before).rlike(kind.context) | F.lower(after).rlike(kind.context)
+        bonus = F.when(near, CONTEXT_BONUS).otherwise(0.0)
         span = F.struct(
             start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind.name).alias("kind"),
             end.alias("end"), (F.lit(kind.score) + bonus).alias("score"),
