@@ -194,20 +194,20 @@ def labelled_pieces(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     """All languages of a table with `text` and `lang`, and pieces of about `per_language` texts of each.
 
     Rows without text or `lang` are left out, as are those labelled `und`. Texts are chosen by their hash, so the pieces are the same whatever the
-    partitions. The piece of a text (`lang`, `piece`, `h`) begins at a hashed place.
+    partitions; copies of a text count once. The piece of a text (`lang`, `piece`, `h`) begins at a hashed place.
     """
     labelled = labelled.select("text", "lang").where(F.expr("length(text) > 0") & (F.col("lang") != UNDETERMINED))
-    counts = labelled.groupBy("lang").count().collect()
+    hashed = F.xxhash64("text")
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct(hashed).alias("texts")).collect()
     each = min(per_language, max(SAMPLE_IN_ALL // max(len(counts), 1), 1))
     shares = labelled.sparkSession.createDataFrame(
-        [(r["lang"], each / r["count"]) for r in counts], "share_lang string, share double"
+        [(r["lang"], each / r["texts"]) for r in counts], "share_lang string, share double"
     )
-    hashed = F.xxhash64("text")
     begin = F.pmod(hashed, F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1))).cast("int") + 1
-    draw = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) / 1_000_000
+    draw = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(10**12)) / 10**12
     chosen = labelled.join(F.broadcast(shares), (F.col("lang") == F.col("share_lang")) & (draw < F.col("share")))
     pieces = chosen.select("lang", F.substr("text", begin, F.lit(WINDOW_BYTES)).alias("piece"), hashed.alias("h"))
-    return sorted(r["lang"] for r in counts), pieces
+    return sorted(r["lang"] for r in counts), pieces.distinct()
 
 
 def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork:
