@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm.alignment import aligned_tokens
 from cadence.llm.byte_pairs import decode_ids, encode_texts
 from cadence.llm.copies import exact_copies
 from cadence.llm.language import detect_languages, train_language_model
@@ -17,6 +18,8 @@ from cadence.llm.personal_data import ALWAYS, personal_data, span_list
 from cadence.llm.quality import quality_scores
 from cadence.llm.secrets import BASE, secret_spans
 from cadence.llm.secrets import span_list as secret_list
+from cadence.llm.toxicity import toxicity_scores, train_toxicity_model
+from cadence.llm.whitening import whitened_embeddings
 from cadence.sources.tables import read_table
 
 
@@ -101,3 +104,23 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Documents connected by near-duplicate texts: the size of each one's shingle set and its component."""
     return near_copies(read_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the 16 leading components of all distinct ones, scaled to unit variance."""
+    found = whitened_embeddings(read_table(spark, root, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def document_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer agree on every document."""
+    tokenizers = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return aligned_tokens(read_table(spark, root, "documents"), *tokenizers)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; labels of one fold of four are held out."""
+    docs = read_table(spark, root, "documents")
+    scores = toxicity_scores(docs, train_toxicity_model(docs, read_table(spark, root, "labels").where(_fold(4) != 2)))
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
