@@ -58,9 +58,11 @@ class TwoTokenizers:
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of both for each text, with a blank in front; none where a tokenizer changes the text."""
         for text, b in zip(texts, self.b.encode(texts, num_threads=1), strict=True):
-            a, whole = self.a.encode_ordinary(" " + text), b" " + text.encode()
-            same = text and b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b])
-            yield (np.array(a, np.int64), np.array(b, np.int64)) if same else (np.zeros(0, np.int64),) * 2
+            # A holds every single byte, so it never changes a text.
+            if text and b"".join([self.bytes_b[i] for i in b]) == (" " + text).encode():
+                yield self.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64), np.array(b, np.int64)
+            else:
+                yield np.zeros(0, np.int64), np.zeros(0, np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -82,25 +84,39 @@ def possible_pairs(tokens: TwoTokenizers) -> np.ndarray:
     return np.array(sorted(pairs), np.int64)
 
 
-def spelled_groups(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> bytes:
-    """Groups as text: `a1,a2|b1;a3|b2,b3`, the ids in decimal."""
-    if not len(a):
-        return b""
-    order = np.argsort(np.concatenate([group_a * 2, group_b * 2 + 1]), kind="stable")
-    ids = np.concatenate([a, b])[order]
-    side = (order >= len(a)).astype(np.int8)
-    group = np.concatenate([group_a, group_b])[order]
+def _decimals(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of all numbers below `size`, each with room for a separator, and which of these places are used."""
+    width = len(str(size - 1))
+    numbers, powers = np.arange(size)[:, None], 10 ** np.arange(width - 1, -1, -1)
+    used = np.ones((size, width + 1), bool)
+    used[:, : width - 1] = numbers >= powers[:-1]
+    return np.concatenate([numbers // powers % 10 + 48, np.zeros_like(numbers)], 1).astype(np.uint8), used
+
+
+_DIGITS, _USED = _decimals(1 << 18)  # larger than any vocabulary in use
+
+
+def align(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Groups of two rows of ids whose tokens end at the given bytes; both rows end at the same byte.
+
+    Returns the places in `a` and in `b` of the tokens that end a group, the groups as text (`a1,a2|b1;a3|b2,b3;`), and where in
+    that text each group ends.
+    """
+    met = np.zeros(int(ends_a[-1]) + 1, np.int8)
+    met[ends_a] = 1
+    met[ends_b] += 1
+    shared_a, shared_b = met[ends_a] == 2, met[ends_b] == 2
+    at_a, at_b = np.flatnonzero(shared_a), np.flatnonzero(shared_b)
+    # In the text, a token comes after all of its side and after the other side's groups before it.
+    place_a = np.arange(len(a)) + np.concatenate([[0], at_b + 1])[np.cumsum(shared_a) - shared_a]
+    place_b = np.arange(len(b)) + at_a[np.cumsum(shared_b) - shared_b] + 1
+    ids = np.empty(len(a) + len(b), np.int64)
     after = np.full(len(ids), ord(","), np.uint8)
-    after[:-1][side[1:] > side[:-1]] = ord("|")
-    after[:-1][group[1:] > group[:-1]] = ord(";")
-    width = len(str(int(ids.max())))
-    powers = 10 ** np.arange(width - 1, -1, -1)
-    digits = np.empty((len(ids), width + 1), np.uint8)
-    digits[:, :width] = ids[:, None] // powers % 10 + 48
-    digits[:, width] = after
-    shown = np.ones(digits.shape, bool)
-    shown[:, : width - 1] = ids[:, None] >= powers[:-1]
-    return digits[shown].tobytes()[:-1]
+    ids[place_a], ids[place_b] = a, b
+    after[place_a[at_a]], after[place_b[at_b]] = ord("|"), ord(";")
+    text, used = _DIGITS[ids], _USED[ids]
+    text[:, -1] = after
+    return at_a, at_b, text[used], np.cumsum(used.sum(1))[place_b[at_b]]
 
 
 @dataclass
@@ -114,36 +130,41 @@ class PairCounts:
 def aligned_texts(texts: DataFrame, bytes_path: str, pieces_path: str, pairs: np.ndarray) -> DataFrame:
     """Encode and align each row's `text`.
 
-    Returns `name` and `times` as they are, the numbers of tokens, groups and links, the groups' digest, and `links`: the
-    place of every link among `pairs` (little-endian 32-bit).
+    Returns `name` and `times` as they are, the numbers of tokens and groups, the groups' digest, and `links`: the place of
+    every link among `pairs` (little-endian 32-bit). No token is empty, so each group has exactly one link: its last tokens.
     """
     shared = texts.sparkSession.sparkContext.broadcast(pairs)  # fixed by the two vocabularies
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, known = two_tokenizers(bytes_path, pieces_path), shared.value
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE_TEXTS):
                 part = batch.slice(first, SLICE_TEXTS)
-                rows = []
-                for a, b in tokens.encode(part.column("text").to_pylist()):
-                    ends_a, ends_b = np.cumsum(tokens.sizes_a[a]), np.cumsum(tokens.sizes_b[b])
-                    shared_ends, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+                sides = list(zip(*tokens.encode(part.column("text").to_pylist()), strict=True))
+                counts = [np.array([len(ids) for ids in side]) for side in sides]
+                a, b = (np.concatenate(side) for side in sides)
+                rows = np.zeros((len(part), 2), np.int64)  # groups, and characters of their text
+                digests, links = [""] * len(part), np.zeros(0, "<i4")
+                if len(a):
+                    ends = np.cumsum(tokens.sizes_a[a]), np.cumsum(tokens.sizes_b[b])
+                    at_a, at_b, spelled, group_ends = align(a, b, *ends)
                     links = np.searchsorted(known, a[at_a] << 32 | b[at_b]).astype("<i4")
-                    groups = spelled_groups(a, b, *[np.searchsorted(shared_ends, ends) for ends in (ends_a, ends_b)])
-                    digest = hashlib.sha256(groups).hexdigest() if groups else ""
-                    rows.append((len(a), len(b), len(shared_ends), len(links), digest, links.tobytes()))
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), ALIGNED.values(), strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column("name"), part.column("times"), *columns],
-                                                 names=["name", "times", *ALIGNED])
-
-    schema = "name binary, times long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary"
-    return texts.select("name", "times", "text").mapInArrow(align, schema)
-
-
-ALIGNED = {
-    "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups_sha256": pa.string(),
-    "links": pa.binary(),
-}
+                    rows[:, 0] = np.searchsorted(at_a, np.cumsum(counts[0]))
+                    rows[:, 1] = np.append(0, group_ends)[rows[:, 0]]
+                    begins = np.concatenate([[[0, 0]], rows[:-1]])
+                    for i in np.flatnonzero(counts[0]):
+                        digests[i] = hashlib.sha256(spelled[begins[i, 1] : rows[i, 1] - 1]).hexdigest()
+                offsets = np.append(0, rows[:, 0])
+                groups = pa.array(np.diff(offsets))
+                packed = [links[i:j].tobytes() for i, j in zip(offsets, offsets[1:], strict=False)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("name"), part.column("times"), pa.array(counts[0]), pa.array(counts[1]), groups,
+                     pa.array(digests), pa.array(packed, pa.binary())],
+                    names=["name", "times", "n_a", "n_b", "n_groups", "groups_sha256", "links"],
+                )
+
+    schema = "name binary, times long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
+    return texts.select("name", "times", "text").mapInArrow(encode, schema)
 
 
 def count_pairs(aligned: DataFrame, pairs: np.ndarray) -> PairCounts:
@@ -174,7 +195,7 @@ def aligned_tokens(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFr
     Takes `doc_id` and `text`; returns one row per input row: `doc_id`, `n_a` and `n_b` (tokens), `n_groups` (shortest runs of
     both that cover the same bytes), `n_links` (pairs of tokens that end together), `n_best` (links to the most frequent
     partner of their B token, ties included), `count_sum` (the corpus-wide counts of all links, added up) and `groups_sha256`
-    (hex digest of the groups as :func:`spelled_groups` writes them).
+    (hex digest of the groups as text, ids in decimal: `a1,a2|b1;a3|b2,b3`).
 
     Null and empty texts, and texts that either tokenizer would change, have no tokens: zeros and an empty digest. Repeated
     rows and ids are all returned, and count as often as they occur. Other columns are ignored.
@@ -193,9 +214,10 @@ def aligned_tokens(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFr
             sums = [pa.array([int(values[at].sum()) for at in links], pa.int64()) for values in (known.best, known.counts)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *sums], names=[*batch.schema.names[:-1], "n_best", "count_sum"])
 
+    schema = "name binary, n_a long, n_b long, n_groups long, groups_sha256 string, n_best long, count_sum long"
+    measures = aligned.select("name", "n_a", "n_b", "n_groups", "groups_sha256", "links").mapInArrow(measure, schema)
+    measures = measures.withColumn("n_links", F.col("n_groups"))
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    schema = "name binary, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long"
-    measures = aligned.select("name", *numbers[:4], "groups_sha256", "links").mapInArrow(measure, schema)
     found = rows.select("doc_id", F.unhex(F.sha2("text", 256)).alias("name")).join(measures, "name", "left")
     return found.select(
         "doc_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers],

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cadence.llm.alignment import aligned_tokens, possible_pairs, spelled_groups, two_tokenizers
+from cadence.llm.alignment import align, aligned_tokens, possible_pairs, two_tokenizers
 from cadence.llm.queries import tokenizer_file
 from cadence.llm.toxicity import toxicity_scores, train_toxicity_model
 from cadence.llm.whitening import Spectrum, whitened_embeddings
@@ -134,7 +134,9 @@ def test_linked_tokens_are_endings_of_each_other():
 
 def test_groups_are_spelled_in_decimal():
     a, b = np.array([10, 2, 0]), np.array([300, 45, 6])
-    assert spelled_groups(a, b, np.array([0, 0, 1]), np.array([0, 1, 1])) == b"10,2|300;0|45,6"
+    at_a, at_b, spelled, ends = align(a, b, np.array([1, 3, 6]), np.array([3, 4, 6]))
+    assert spelled.tobytes() == b"10,2|300;0|45,6;" and ends.tolist() == [9, 16]
+    assert at_a.tolist() == [1, 2] and at_b.tolist() == [0, 2]
 
 
 def invented(seed, toxic):
