@@ -1,4 +1,5 @@
--- Loaded fact: the relational fact without plays breaking NOT NULL or width rules, keyed densely from 0.
+-- Loaded fact: plays without those breaking NOT NULL or width rules, keyed densely from 0 and matched with the songs and
+-- artists that keep these rules themselves.
 WITH file_firsts AS (
     SELECT c.*
     FROM song_catalog c
@@ -9,14 +10,15 @@ songs AS (
     FROM (
         SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY src_file, src_line) AS rn
         FROM file_firsts WHERE song_id IS NOT NULL
-    ) WHERE rn = 1
+    ) WHERE rn = 1 AND length(song_id) <= 30 AND length(title) <= 100 AND coalesce(length(artist_id), 0) <= 40
 ),
 artists AS (
     SELECT artist_id, artist_name AS name
     FROM (
         SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY src_file, src_line) AS rn
         FROM file_firsts WHERE artist_id IS NOT NULL
-    ) WHERE rn = 1
+    ) WHERE rn = 1 AND length(artist_id) <= 30 AND length(artist_name) <= 100
+        AND coalesce(length(artist_location), 0) <= 100
 ),
 candidates AS (
     SELECT s.title, a.name, s.duration, min(s.song_id) AS song_id

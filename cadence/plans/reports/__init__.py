@@ -23,6 +23,8 @@ from cadence.plans.reports.listening import (
     top_songs_per_level,
     user_listening_time,
 )
+from cadence.plans.reports.recommend import recommend_songs
+from cadence.plans.reports.sessions import peak_concurrent_plays, skipped_songs, songs_heard_together
 
 __all__ = [
     "approx_daily_listeners",
@@ -30,10 +32,14 @@ __all__ = [
     "daily_active_users",
     "level_changes",
     "listener_retention",
+    "peak_concurrent_plays",
     "plays_by_hour",
     "plays_by_weekday_level",
+    "recommend_songs",
     "session_gaps",
     "session_summary",
+    "skipped_songs",
+    "songs_heard_together",
     "top_artists",
     "top_songs",
     "top_songs_per_day",

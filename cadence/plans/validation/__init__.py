@@ -12,6 +12,7 @@ from cadence.plans.validation.inputs import (
     null_counts,
     replayed_events,
     repeated_lines,
+    song_match_suggestions,
     unmatched_plays,
 )
 
@@ -26,5 +27,6 @@ __all__ = [
     "null_counts",
     "replayed_events",
     "repeated_lines",
+    "song_match_suggestions",
     "unmatched_plays",
 ]

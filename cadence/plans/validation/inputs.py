@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from pyspark.sql import DataFrame, SparkSession
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions import epoch_ms_to_date
@@ -220,3 +221,26 @@ def length_mismatches(spark: SparkSession, root: str) -> DataFrame:
         )
         .where(F.col("mismatched_plays") > 0)
     )
+
+
+def _alike(name: str) -> Column:
+    """A name without blanks at its ends and in lower case; NULL if nothing is left.
+
+    The two small forms of the Greek sigma share a capital, so they count as one letter.
+    """
+    bare = F.lower(F.btrim(F.col(name), F.lit(" \t\n\r\f\x0b")))
+    return F.when(bare != "", F.translate(bare, "ς", "σ"))
+
+
+def build_song_match_suggestions(unmatched: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalog names that differ from an unmatched ``song`` and ``artist`` only in case or in blanks at their ends."""
+    keys = [_alike("song").alias("__song"), _alike("artist").alias("__artist")]
+    wanted = unmatched.select("song", "artist", "plays", *keys)
+    names = catalog.select("title", "artist_name").distinct()
+    names = names.select("*", _alike("title").alias("__song"), _alike("artist_name").alias("__artist"))
+    return wanted.join(names, ["__song", "__artist"]).select("song", "artist", "title", "artist_name", "plays")
+
+
+def song_match_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For plays that match no catalog song, the catalog songs that only case or surrounding blanks keep apart."""
+    return build_song_match_suggestions(unmatched_plays(spark, root), tables.song_catalog(spark, root))

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cadence.plans.relational import relational_users
+from cadence.plans.relational import relational_songplays, relational_users
 from cadence.plans.relational.daily import apply_daily_upserts, constraint_violations
 from cadence.plans.relational.export import DERBY_DRIVER, export_relational
 from cadence.plans.relational.load import RelationalStore, relational_load, relational_rejects, run_relational
@@ -120,6 +120,22 @@ def test_run_transform_sql_and_function(spark, small_root):
     assert {r["level"]: r["count"] for r in by_fn.collect()} == dict(rows)
 
 
+def test_plays_never_match_rejected_songs_or_artists(spark, small_root):
+    catalog, log = _inputs(spark, small_root)
+    matched = relational_songplays(spark, small_root).where("artist_id is not null")
+    artist = matched.groupBy("artist_id").count().orderBy(F.desc("count")).first()["artist_id"]
+    # The most played artist's location is made too wide for the table.
+    wide = F.when(F.col("artist_id") == artist, F.lit("x" * 101)).otherwise(F.col("artist_location"))
+    target = tempfile.mkdtemp(prefix="cadence-rel-")
+    run_relational(spark, catalog.withColumn("artist_location", wide), log, target)
+    store = RelationalStore(spark, target)
+    plays = store.table("songplays")
+    assert plays.where(F.col("artist_id") == artist).isEmpty()
+    assert plays.where("artist_id is not null").join(store.table("artists"), "artist_id", "left_anti").isEmpty()
+    assert plays.where("song_id is null and artist_id is not null").isEmpty()
+    assert plays.count() == relational_load(spark, small_root).count()  # unmatched plays stay
+
+
 def test_failed_run_leaves_nothing_visible_and_rerun_recovers(spark, small_root, monkeypatch):
     import pytest
 
