@@ -28,6 +28,9 @@ CHECK_SCHEMA = T.StructType(
 )
 
 
+NAMED_CHECK_SCHEMA = "check_no int not null, name string, expected string, actual string, passed boolean not null"
+
+
 class QualityCheckFailed(RuntimeError):
     def __init__(self, check_no: int, expected, actual):
         super().__init__(f"data-quality check {check_no} failed: expected {expected}, actual {actual}")
@@ -53,6 +56,28 @@ def run_checks(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     return spark.createDataFrame(results, CHECK_SCHEMA)
 
 
+def run_named_checks(spark: SparkSession, namespace: str, checks: Sequence[tuple[str, str, object]]) -> DataFrame:
+    """Run a caller's checks - name, SQL and expected value - on the tables of ``namespace``, in order.
+
+    The SQL names the tables plainly.  The first value of its first row must equal the expected value; a query without rows
+    fails with a NULL actual value.  Nothing runs after the first failure, which is still reported.
+    """
+    results = []
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(namespace)
+    try:
+        for i, (name, query, expected) in enumerate(checks, start=1):
+            row = spark.sql(query).limit(1).first()
+            actual = None if row is None else row[0]
+            passed = row is not None and actual == expected
+            results.append((i, name, *[None if v is None else str(v) for v in (expected, actual)], passed))
+            if not passed:
+                break
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+    return spark.createDataFrame(results, NAMED_CHECK_SCHEMA)
+
+
 def enforce_checks(report: DataFrame) -> DataFrame:
     """Raise at the first failed check of a report, naming its actual value; returns the report."""
     for row in report.where(~F.col("passed")).orderBy("check_no").limit(1).collect():

@@ -60,14 +60,15 @@ def build_songplays(log: DataFrame, catalog: DataFrame, keep: tuple[str, ...] =
     )
 
 
-def build_users(log: DataFrame) -> DataFrame:
-    """Distinct user rows of plays, NULL ids kept."""
+def build_users(log: DataFrame, *per: str) -> DataFrame:
+    """Distinct user rows of plays, NULL ids kept; with further log columns ``per``, distinct within their values."""
     return filter_plays(log).select(
         _user_int().alias("userid"),
         F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"),
         "gender",
         "level",
+        *per,
     ).distinct()
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cadence.operators.keys import dense_key
 from cadence.operators.select import filter_plays
-from cadence.session import configure, fresh_dir
+from cadence.session import configure
+from cadence.sinks.files import write_new
 from cadence.sources import tables
 
 FACTORS = 16
@@ -57,11 +58,9 @@ def build_recommendations(counts: DataFrame, k: int = 10, seed: int = 17) -> Dat
     spark = counts.sparkSession
     users = dense_key(counts.select("user_id").distinct(), ["user_id"], name="user_no")
     songs = dense_key(counts.select("song", "artist").distinct(), ["song", "artist"], name="song_no")
-    path = fresh_dir(spark, "recommend_songs")
     numbered = counts.join(users, "user_id").join(songs, ["song", "artist"])
     # Repeated listening says less with every play.
-    numbered.select("user_no", "song_no", F.log1p("plays").alias("weight")).write.parquet(path)
-    rated = spark.read.schema("user_no long, song_no long, weight double").parquet(path)
+    rated = write_new(numbered.select("user_no", "song_no", F.log1p("plays").alias("weight")), "recommend_songs")
     if rated.isEmpty():
         return spark.createDataFrame([], "user_id string, rank int, song string, artist string, score double")
     ids = [F.col(c).cast("int").alias(c) for c in ("user_no", "song_no")]

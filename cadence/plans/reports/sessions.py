@@ -9,7 +9,8 @@ from cadence.functions import epoch_ms_to_date
 from cadence.operators.keys import dense_key
 from cadence.operators.ordered import previous_in_order
 from cadence.operators.select import PLAY_PAGE, filter_plays
-from cadence.session import configure, fresh_dir
+from cadence.session import configure
+from cadence.sinks.files import write_new
 from cadence.sources import tables
 from cadence.sources.files import LOG_FIELDS
 
@@ -86,13 +87,10 @@ def build_songs_heard_together(log: DataFrame, k: int = 10, paired_songs: int =
     Songs get numbers in the order of their names, so counting and ranking move only numbers.  Sessions of up to
     ``paired_songs`` songs pair them all; longer ones are counted as :func:`_long_session_companions` describes.
     """
-    spark = log.sparkSession
     plays = filter_plays(log).where("sessionId is not null and song is not null and artist is not null")
     heard = plays.select("sessionId", "song", "artist").distinct()
     songs = dense_key(heard.select("song", "artist").distinct(), ["song", "artist"], name="id")
-    path = fresh_dir(spark, "heard_together")
-    heard.join(songs, ["song", "artist"]).select("sessionId", "id").write.parquet(path)
-    members = spark.read.schema("sessionId int, id long").parquet(path)
+    members = write_new(heard.join(songs, ["song", "artist"]).select("sessionId", "id"), "heard_together")
     sizes = members.groupBy("sessionId").agg(F.count(F.lit(1)).alias("songs")).where("songs > 1")
     short = members.join(sizes.where(F.col("songs") <= paired_songs), "sessionId", "left_semi")
     others = short.select("sessionId", F.col("id").alias("other"))

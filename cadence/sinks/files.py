@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.session import fresh_dir
+
 
 def _writers(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
@@ -25,6 +27,13 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_new(df: DataFrame, *parts: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared work area and read it back, so later steps don't compute it again."""
+    path = fresh_dir(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], salt: int = 1, mode: str = "overwrite",
                       key: str | None = None) -> None:
     """Replace (or append to) a Parquet dataset partitioned by ``by``.
