@@ -9,6 +9,10 @@ shingles a partner must share before the two full sets are compared.
 Documents made up mostly of frequent shingles - copies of one text with small changes - run out of rare ones. They also
 offer their least frequent other shingles. Everyone who offers such a shingle is compared with its most typical document
 first, and only those unlike it with each other. So a crowd of near copies costs one comparison each, not all pairs.
+
+The smaller one of two similar documents shares even more of its shingles than the larger one. So pages that have most of
+their text from one template, but not quite that much, need to share rare shingles too, and aren't compared just for the
+template.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.components import connected
@@ -81,12 +85,14 @@ def shingle_frequencies(docs: DataFrame, width: int, cells: int = CELLS) -> Freq
     return Frequencies(out.reshape(-1))
 
 
-def offers(shingles: np.ndarray, counts: np.ndarray, common: float, percent: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """What a document offers: how many offered shingles a partner must share, the rare ones and the frequent ones.
+def offers(shingles: np.ndarray, counts: np.ndarray, common: float, percent: int) -> tuple[int, bool, np.ndarray, np.ndarray]:
+    """What a document offers: how many offered shingles a partner must share, whether it is made up of frequent shingles,
+    the rare ones and the frequent ones.
 
     Similar documents share all but (size - least overlap) of their shingles. With `need` more rare shingles offered
     than that, at least `need` shared ones are among them. A document without enough rare shingles offers all it has
-    (`need` 0) and, up to the length of an ordinary prefix, its least frequent others.
+    (`need` 0) and, up to the length of an ordinary prefix, its least frequent others. If the rare ones are too few even for
+    the smaller one of two similar documents, they may share frequent shingles alone.
     """
     size = len(shingles)
     prefix = size - -(-percent * size // 100) + 1
@@ -94,10 +100,10 @@ def offers(shingles: np.ndarray, counts: np.ndarray, common: float, percent: int
     expected = counts[counts <= common][:prefix].sum() / max(common, 1)
     need = 1 + int(size * min(0.15, 0.01 * np.log2(2 + expected)))
     if len(rare) >= prefix + need - 1:
-        return need, rare[: prefix + need - 1], shingles[:0]
+        return need, False, rare[: prefix + need - 1], shingles[:0]
     often = counts > common
     order = np.lexsort((shingles[often], counts[often]))[: max(0, prefix - len(rare))]
-    return 0, rare, shingles[often][order]
+    return 0, len(rare) <= size - -(-2 * percent * size // (100 + percent)), rare, shingles[often][order]
 
 
 def _offered(docs: DataFrame, frequencies: Frequencies, width: int, percent: int) -> DataFrame:
@@ -109,19 +115,19 @@ def _offered(docs: DataFrame, frequencies: Frequencies, width: int, percent: int
         for batch in batches:
             rows = []
             for shingles in shingle_sets(batch.column("text"), width):
-                need, rare, often = offers(shingles, known.of(shingles), common, percent)
+                need, usual, rare, often = offers(shingles, known.of(shingles), common, percent)
                 name = hashlib.md5(shingles.tobytes()).digest() if len(shingles) else None
-                rows.append((len(shingles), name, need, rare.view(np.int64), often.view(np.int64)))
-            size, name, need, rare, often = zip(*rows, strict=True) if rows else [()] * 5
+                rows.append((len(shingles), name, need, usual, rare.view(np.int64), often.view(np.int64)))
+            size, name, need, usual, rare, often = zip(*rows, strict=True) if rows else [()] * 6
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(name, pa.binary()), pa.array(need, pa.int32()),
-                 pa.array(rare, longs), pa.array(often, longs)],
-                names=["doc_id", "size", "name", "need", "rare", "often"],
+                 pa.array(usual, pa.bool_()), pa.array(rare, longs), pa.array(often, longs)],
+                names=["doc_id", "size", "name", "need", "usual", "rare", "often"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        offer, "doc_id long, size long, name binary, need int, rare array<long>, often array<long>"
+        offer, "doc_id long, size long, name binary, need int, usual boolean, rare array<long>, often array<long>"
     )
 
 
@@ -132,31 +138,53 @@ def _rare_offers(offered: DataFrame) -> DataFrame:
     return stored(rows.withColumn("times", times).where("times > 1"), "near-copies-offers")
 
 
-def _candidates(offers_: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents (`a` < `b`) that share enough of these offers."""
-    sides = [offers_.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "size", "need")]) for s in "ab"]
-    alike = (F.col("doc_id_a") < F.col("doc_id_b")) & (
-        100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    )
-    pairs = sides[0].join(sides[1], "shingle").where(alike)
-    need = F.least(*[F.when(F.col(c) > 0, F.col(c)) for c in ("need_a", "need_b")])  # ignores nulls
-    pairs = pairs.groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).agg(
-        F.count("*").alias("shared"), F.first(F.coalesce(need, F.lit(1))).alias("need")
-    )
+def _least_need(*sides: str) -> Column:
+    """How many offers two documents must share; those that offer all their rare shingles (0) don't ask for any number."""
+    return F.coalesce(F.least(*[F.when(F.col(c) > 0, F.col(c)) for c in sides]), F.lit(1))
+
+
+def _meetings(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """A row (`a` < `b`, `need`) for every shingle that documents of both tables offer, if their sizes allow a link."""
+    sides = [t.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in t.columns if c != "shingle"]) for t, s in ((left, "a"), (right, "b"))]
+    alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    met = sides[0].join(sides[1], "shingle").where(alike & (F.col("doc_id_a") != F.col("doc_id_b")))
+    # Where both tables hold both documents, the pair counts once.
+    met = met.where((F.col("doc_id_a") < F.col("doc_id_b")) | ~F.coalesce("both_b", F.lit(False)))
+    return met.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"),
+                      _least_need("need_a", "need_b").alias("need"))
+
+
+def _enough(meetings: DataFrame) -> DataFrame:
+    """Pairs that share enough offers."""
+    pairs = meetings.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("need").alias("need"))
     return pairs.where("shared >= need").select("a", "b")
 
 
-def _crowds(offered: DataFrame, many: DataFrame) -> DataFrame:
-    """`doc_id` and `hub`: documents that offer a frequent shingle, and that shingle's most typical document.
+def _with_hubs(many: DataFrame) -> DataFrame:
+    """Offers of shingles with many documents, and the one that the others are compared with first (`hub`)."""
+    # Documents that offer all their rare shingles come first.
+    hubs = many.groupBy("shingle").agg(F.min(F.struct("need", "doc_id", "size")).alias("h"))
+    return many.join(hubs.select("shingle", F.col("h.doc_id").alias("hub"), F.col("h.need").alias("hub_need")), "shingle")
+
 
-    `many` holds the offers of rare shingles that turned out to have too many documents to pair.
+def _crowds(offered: DataFrame) -> DataFrame:
+    """`doc_id`, `hub` and `usual`: documents that offer a frequent shingle, and that shingle's most typical document.
+
+    Two documents can share frequent shingles alone only if the smaller one is made up of them (`usual`), so shingles that no
+    such document offers are left out.
     """
     rare_share = F.size("rare") / F.col("size")
-    rows = offered.where("size(often) > 0").select("doc_id", rare_share.alias("odd"), F.explode("often").alias("shingle"))
-    # Documents made up mostly of frequent shingles need 0 shared ones, and come first.
-    rows = rows.unionByName(many.select("doc_id", F.col("need").cast("double").alias("odd"), "shingle"))
-    hubs = rows.groupBy("shingle").agg(F.min(F.struct("odd", "doc_id"))["doc_id"].alias("hub"))
-    return rows.join(hubs, "shingle").select("doc_id", "hub").where("doc_id != hub").distinct()
+    rows = offered.where("size(often) > 0").select(
+        "doc_id", "usual", F.struct(~F.col("usual"), rare_share, "doc_id").alias("order"), F.explode("often").alias("shingle")
+    )
+    hubs = rows.groupBy("shingle").agg(F.min("order").alias("first"), F.max("usual").alias("any_usual")).where("any_usual")
+    rows = rows.join(hubs.select("shingle", F.col("first.doc_id").alias("hub")), "shingle")
+    return rows.select("doc_id", "hub", "usual").where("doc_id != hub").distinct()
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The documents of both columns."""
+    return pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id"))
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -246,19 +274,24 @@ def link_blocks(odd: pd.DataFrame, crowd: pd.DataFrame, percent: int) -> pd.Data
 
 
 def _crowd_links(crowds: DataFrame, stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of documents unlike their crowd's hub with everyone in the crowd, block by block."""
+    """Links of documents unlike their crowd's hub with everyone in the crowd, block by block.
+
+    Of two documents, at least one must be made up of frequent shingles.
+    """
     odd = crowds.join(stars.select(F.col("a").alias("doc_id"), F.col("b").alias("hub")), ["doc_id", "hub"], "left_anti")
     odd = stored(odd, "near-copies-odd")
     counts = [side.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias(n)) for side, n in ((odd, "n_odd"), (crowds, "n_all"))]
     blocks = counts[0].join(counts[1], "hub")
     number = [F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int") for n in ("n_odd", "n_all")]
     every = [F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("n_odd", "n_all")]
-    left = odd.join(blocks, "hub").select("hub", "doc_id", number[0].alias("i"), every[1].alias("j"))
-    right = crowds.join(blocks, "hub").select("hub", "doc_id", every[0].alias("i"), number[1].alias("j"))
+    left = odd.join(blocks, "hub").select("hub", "doc_id", "usual", number[0].alias("i"), every[1].alias("j"))
+    right = crowds.join(blocks, "hub").select("hub", "doc_id", "usual", every[0].alias("i"), number[1].alias("j"))
     key = ["hub", "i", "j"]
 
     def link(odd_rows: pd.DataFrame, all_rows: pd.DataFrame) -> pd.DataFrame:
-        return link_blocks(odd_rows, all_rows, percent)
+        usual = odd_rows["usual"].astype(bool)
+        found = link_blocks(odd_rows[usual], all_rows, percent)
+        return pd.concat([found, link_blocks(odd_rows[~usual], all_rows[all_rows["usual"].astype(bool)], percent)])
 
     left, right = (side.join(sets, "doc_id") for side in (left, right))
     right = right.toDF(*right.columns)  # new column identities, as both sides hold the same tables
@@ -285,18 +318,28 @@ def near_copies(
     def first_of_class(rows: DataFrame) -> DataFrame:
         return rows.join(heads, ["name", "doc_id"], "left_semi").dropDuplicates(["doc_id", "name"])
 
-    # Similar documents that share an offered shingle of many documents meet in its crowd; all others share only offers
-    # of few documents, whose pairs grow in proportion to the input.
     rare = _rare_offers(first_of_class(offered.drop("often")))
-    often = first_of_class(offered.where("size(often) > 0"))
-    crowds = stored(_crowds(often, rare.where(F.col("times") > paired_docs)), "near-copies-crowds")
-    pairs = stored(_candidates(rare.where(F.col("times") <= paired_docs), percent), "near-copies-pairs")
-    members = [pairs.select("a"), pairs.select("b"), crowds.select("doc_id"), crowds.select("hub")]
-    wanted = members[0].union(members[1]).union(members[2]).union(members[3])
+    crowds = stored(_crowds(first_of_class(offered.where("size(often) > 0"))), "near-copies-crowds")
+    # Where many documents offer a rare shingle, they may be copies of each other. One document of theirs is compared with
+    # the others first; only for those unlike it, all meetings are counted.
+    many = stored(_with_hubs(rare.where(F.col("times") > paired_docs)), "near-copies-many")
+    close = many.where("doc_id != hub").groupBy(F.col("doc_id").alias("a"), F.col("hub").alias("b")).agg(
+        F.count("*").alias("shared"), F.first(_least_need("need", "hub_need")).alias("need")
+    )
+    close = stored(close.where("2 * shared >= need").select("a", "b"), "near-copies-close")
+    wanted = _ends(close).union(_ends(crowds.select("doc_id", "hub")))
     sets = stored(_sets(docs, wanted, width).dropDuplicates(["doc_id", "shingles"]), "near-copies-sets")
-    links = _linked(pairs, sets, percent)
+    links = stored(_linked(close, sets, percent), "near-copies-stars")
+    alike = links.toDF("doc_id", "hub").withColumn("alike", F.lit(True))
+    many = many.join(alike, ["doc_id", "hub"], "left").withColumn("both", F.col("alike").isNull() & (F.col("doc_id") != F.col("hub")))
+    few = rare.where(F.col("times") <= paired_docs).select("shingle", "doc_id", "size", "need", F.lit(True).alias("both"))
+    many = many.select("shingle", "doc_id", "size", "need", "both")
+    met = _meetings(few, few, percent).union(_meetings(many.where("both"), many, percent))
+    pairs = stored(_enough(met), "near-copies-pairs")
+    paired = stored(_sets(docs, _ends(pairs), width).dropDuplicates(["doc_id", "shingles"]), "near-copies-sets")
+    links = links.union(_linked(pairs, paired, percent))
     if not crowds.isEmpty():
-        stars = stored(_linked(crowds.toDF("a", "b"), sets, percent), "near-copies-stars")
+        stars = stored(_linked(crowds.select("doc_id", "hub").toDF("a", "b"), sets, percent), "near-copies-stars")
         links = links.union(stars).union(_crowd_links(crowds, stars, sets, percent))
     same = offered.where("size > 0 and doc_id is not null").join(classes, "name").select("doc_id", "class")
     components = connected(links.union(same.where("doc_id != class")))
