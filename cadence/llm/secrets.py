@@ -58,7 +58,7 @@ def guess_exponent(value: str) -> float:
     def offer(start: int, end: int, cost: float) -> None:
         best[end] = min(best[end], best[start] + cost)
 
-    dates: dict[int, int] = {m.start(): m.end() for m in _DATE.finditer(low)}
+    dates: dict[int, int] = {m.end(): m.start() for m in _DATE.finditer(low)}
     repeat_from = walk_from = 0
     for end in range(1, len(value) + 1):
         last = end - 1
@@ -75,9 +75,8 @@ def guess_exponent(value: str) -> float:
             offer(repeat_from, end, each + math.log10(end - repeat_from))
         if end - walk_from >= 3:
             offer(walk_from, end, 1.5 + math.log10(end - walk_from))
-        for start, stop in dates.items():
-            if stop == end:
-                offer(start, end, 4.6)  # a day of the last hundred years
+        if end in dates:
+            offer(dates[end], end, 4.6)  # a day of the last hundred years
     return best[-1]
 
 
@@ -108,7 +107,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """Secrets in every whole text.
 
     Takes `doc_id` and `text`; returns one row per input row: `doc_id` and `spans`, an array of structs (`start`, `end`,
-    `kind`, `guesses`). Places count code points and ends are exclusive. A null or empty text has none.
+    `kind`, `guesses`). Places count code points and ends are exclusive. A null or empty text has none. Repeated rows are scanned
+    as often as they occur; other columns are ignored.
     """
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
