@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 ACCEPT = 0.6
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
+BLOCK = 128  # matches of a text whose spans are listed together
 
 
 @dataclass(frozen=True)
@@ -84,30 +85,55 @@ def _valid(kind: Kind, match: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(text: Column, kind: Kind, found: Column) -> Column:
-    """Valid matches with their places: each match begins after all gaps and matches before it."""
-    empty = F.expr("cast(array() as array<struct<start: int, rank: int, kind: string, end: int, score: double>>)")
-    gaps = F.transform(F.split(text, kind.pattern, -1), F.length)
-    steps = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("match"))
-    zero = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+_SPANS = "array<struct<start: int, rank: int, kind: string, end: int, score: double>>"
+
+
+def _steps(text: Column, kind: Kind, found: Column) -> Column:
+    """Each match with the text between it and the one before, and the text that follows it."""
+    after = F.regexp_extract_all(text, F.lit(f"{kind.pattern}(?=((?s:.{{0,{CONTEXT_CHARS}}})))"), F.lit(1))
+    gaps = F.slice(F.split(text, kind.pattern, -1), 1, F.size(found))
+    return F.when(F.size(found) > 0, F.arrays_zip(gaps.alias("gap"), found.alias("match"), after.alias("after")))
+
+
+def _passed(done: Column, item: Column) -> tuple[Column, Column]:
+    """Where the text stands after a match, and the last characters before that."""
+    end = done["at"] + F.length(item["gap"]) + F.length(item["match"])
+    return end.alias("at"), F.right(F.concat(done["before"], F.right(item["gap"], F.lit(CONTEXT_CHARS)), item["match"]), F.lit(CONTEXT_CHARS)).alias("before")
+
+
+def _begins(steps: Column) -> Column:
+    """Blocks of matches, each with the place and the context that it begins with."""
+    blocks = F.transform(F.sequence(F.lit(1), F.size(steps), F.lit(BLOCK)), lambda first: F.slice(steps, first, F.lit(BLOCK)))
+    zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"))
+    none = F.expr("cast(array() as array<struct<at: int, before: string>>)")
+
+    def add(done: Column, block: Column) -> Column:
+        after = F.aggregate(block, done["now"], lambda now, item: F.struct(*_passed(now, item)))
+        return F.struct(after.alias("now"), F.concat(done["begins"], F.array(done["now"])).alias("begins"))
+
+    begins = F.aggregate(blocks, F.struct(zero.alias("now"), none.alias("begins")), add, lambda done: done["begins"])
+    return F.when(steps.isNotNull(), F.arrays_zip(blocks.alias("steps"), begins.alias("begin")))
+
+
+def _spans(kind: Kind, blocks: Column) -> Column:
+    """Valid matches with their places. Lists of spans only grow within a block, so long texts take time in proportion."""
 
     def step(done: Column, item: Column) -> Column:
-        start = done["at"] + item["gap"]
-        end = start + F.length(item["match"])
-        before = F.substr(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
-        after = F.substr(text, end + 1, F.lit(CONTEXT_CHARS))
-        near = F.lower(before).rlike(kind.context) | F.lower(after).rlike(kind.context)
-        bonus = F.when(near, CONTEXT_BONUS).otherwise(0.0)
+        at, before = _passed(done, item)
+        near = F.lower(F.right(F.concat(done["before"], item["gap"]), F.lit(CONTEXT_CHARS))).rlike(kind.context)
+        bonus = F.when(near | F.lower(item["after"]).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
         span = F.struct(
-            start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind.name).alias("kind"),
-            end.alias("end"), (F.lit(kind.score) + bonus).alias("score"),
+            (done["at"] + F.length(item["gap"])).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
+            F.lit(kind.name).alias("kind"), at.alias("end"), (F.lit(kind.score) + bonus).alias("score"),
         )
         wanted = _valid(kind, item["match"]) & (F.lit(kind.name in ALWAYS) | (span["score"] >= ACCEPT))
-        return F.struct(
-            end.alias("at"), F.when(wanted, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans")
-        )
+        return F.struct(at, before, F.when(wanted, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+
+    def scan(block: Column) -> Column:
+        begin = F.struct(block["begin"]["at"].alias("at"), block["begin"]["before"].alias("before"), F.expr(f"cast(array() as {_SPANS})").alias("spans"))
+        return F.aggregate(block["steps"], begin, step, lambda done: done["spans"])
 
-    return F.when(F.size(found) > 0, F.aggregate(steps, zero, step, lambda done: done["spans"])).otherwise(empty)
+    return F.coalesce(F.flatten(F.transform(blocks, scan)), F.expr(f"cast(array() as {_SPANS})"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -115,14 +141,17 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     Takes `doc_id` and `text`; returns one row per input row: `doc_id`, `text` and `spans`, an array of structs
     (`start`, `rank`, `kind`, `end`, `score`) by start, then by the order of :data:`KINDS`. Places count code points
-    and ends are exclusive. Spans of different kinds may overlap. A null or empty text has no spans.
+    and ends are exclusive. Spans of different kinds may overlap. A null or empty text has no spans. Repeated rows are
+    scanned as often as they occur; other columns are ignored.
     """
     out = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    text = F.col("text")
+    text, names = F.col("text"), [k.name for k in KINDS]
     found = {k.name: F.when(text.rlike(k.hint), F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0))) for k in KINDS}
-    out = out.select("doc_id", "text", *[F.coalesce(c, F.array().cast("array<string>")).alias(k) for k, c in found.items()])
-    spans = F.concat(*[_spans(text, k, F.col(k.name)) for k in KINDS])
-    return out.select("doc_id", "text", F.array_sort(spans).alias("spans"))
+    # One selection after the other, so that each column is computed once for a text.
+    out = out.select("doc_id", "text", *[c.alias(k) for k, c in found.items()])
+    out = out.select("doc_id", "text", *[_steps(text, k, F.col(k.name)).alias(k.name) for k in KINDS])
+    out = out.select("doc_id", "text", *[_begins(F.col(k)).alias(k) for k in names])
+    return out.select("doc_id", "text", F.array_sort(F.concat(*[_spans(k, F.col(k.name)) for k in KINDS])).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
