@@ -44,7 +44,8 @@ def apply_daily_upserts(spark: SparkSession, log: DataFrame, target: str, days_p
     and gender and take the level of their last play of the batch.
     """
     by_day = f"{target}/plays_by_day"
-    write_partitioned(user_rows(log), by_day, ["file_day"])
+    # A busy day is written by many tasks.
+    write_partitioned(user_rows(log), by_day, ["file_day"], salt=8)
     rows = spark.read.parquet(by_day)
     days = [r[0] for r in rows.select("file_day").distinct().orderBy("file_day").collect()]
     users = spark.createDataFrame([], "user_id int, first_name string, last_name string, gender string, level string")

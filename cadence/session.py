@@ -36,9 +36,10 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Job outputs and progress state live under it, so they outlive one
-    application.  Only when the setting is absent - a local or test session -
-    does this fall back to the context's checkpoint folder, or to a folder under
-    the session's warehouse directory.
+    application.  Only when the setting is absent does this fall back to the
+    context's checkpoint folder or, in a session on one machine, to a folder under
+    the session's warehouse directory.  On a cluster that folder may be local to
+    the driver, so a missing setting is an error there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -47,6 +48,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if sc is not None and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     return warehouse.rstrip("/") + "/_checkpoints"
 
