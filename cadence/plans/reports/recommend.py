@@ -1,8 +1,9 @@
 """Songs for every listener, learned from what all listeners play.
 
 A factor model (alternating least squares on play counts) gives each listener and each song a short vector; their product
-says how well the two match.  Listeners and songs are dealt into blocks, and each pair of blocks is scored by one matrix
-product in one task, so neither side has to fit into one machine.
+says how well the two match.  Listeners and songs are dealt into blocks, and a pair of blocks is scored in one task, so
+neither side has to fit into one machine.  Songs are dealt by the length of their vectors: no product is larger than that of
+the two lengths, so most listeners' best songs are known after few blocks, and the others can be left out without loss.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.operators.keys import dense_key
@@ -22,7 +23,8 @@ from cadence.sources import tables
 FACTORS = 16
 TRUST = 10.0  # how much more a play counts than a song not played
 PENALTY = 0.05
-LISTENERS_PER_BLOCK = 2_000
+LISTENERS_PER_BLOCK = 10_000
+LISTENERS_AT_ONCE = 500
 SONGS_PER_BLOCK = 20_000
 
 
@@ -35,18 +37,61 @@ def play_counts(log: DataFrame) -> DataFrame:
 
 def score_blocks(listeners: pd.DataFrame, songs: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` best songs of one block for each listener of another, without those in the listener's ``heard``."""
-    out = []
+    users, found, values = [], [], []
     if len(listeners) and len(songs):
         songs = songs.sort_values("song_no")
-        numbers = songs["song_no"].to_numpy()
-        scores = np.stack(listeners["factors"]) @ np.stack(songs["factors"]).T
-        for user, heard, row in zip(listeners["user_no"], listeners["heard"], scores, strict=True):
-            at = np.searchsorted(numbers, heard)
-            row[at[(at < len(numbers)) & (numbers[np.minimum(at, len(numbers) - 1)] == heard)]] = -np.inf
-            best = np.argsort(-row, kind="stable")[:k]
-            best = best[row[best] > -np.inf]
-            out.append(pd.DataFrame({"user_no": user, "song_no": numbers[best], "score": row[best]}))
-    return pd.concat(out) if out else pd.DataFrame({"user_no": [], "song_no": [], "score": []})
+        numbers, factors = songs["song_no"].to_numpy(), np.stack(songs["factors"]).T
+        for start in range(0, len(listeners), LISTENERS_AT_ONCE):
+            some = listeners.iloc[start : start + LISTENERS_AT_ONCE]
+            scores = np.stack(some["factors"]) @ factors
+            for user, heard, row in zip(some["user_no"], some["heard"], scores, strict=True):
+                at = np.searchsorted(numbers, heard)
+                row[at[(at < len(numbers)) & (numbers[np.minimum(at, len(numbers) - 1)] == heard)]] = -np.inf
+                least = np.partition(row, -k)[-k] if k < len(row) else -np.inf
+                best = np.flatnonzero((row >= least) & (row > -np.inf))
+                best = best[np.argsort(-row[best], kind="stable")[:k]]
+                users.append(np.full(len(best), user))
+                found.append(numbers[best])
+                values.append(row[best])
+    if not users:
+        return pd.DataFrame({"user_no": [], "song_no": [], "score": []})
+    return pd.DataFrame({"user_no": np.concatenate(users), "song_no": np.concatenate(found), "score": np.concatenate(values)})
+
+
+def _length(factors: str) -> Column:
+    return F.sqrt(F.aggregate(factors, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+
+
+def best_products(listeners: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """The ``k`` songs of largest product for every listener, ``heard`` ones left out: ``user_no``, ``song_no``, ``score``, ``rank``.
+
+    All listeners meet the songs with the longest vectors.  Further blocks of songs are scored only for listeners for whom
+    the block's longest vector could still reach their ``k``-th score.
+    """
+    listeners = listeners.withColumn("length", _length("factors"))
+    blocks = -(-listeners.count() // LISTENERS_PER_BLOCK)
+    listeners = listeners.withColumn("i", F.pmod("user_no", F.lit(max(1, blocks))).cast("int"))
+    placed = dense_key(items.withColumn("back", -_length("factors")), ["back", "song_no"], name="place")
+    songs = write_new(placed.select(
+        F.floor(F.col("place") / SONGS_PER_BLOCK).cast("int").alias("j"), "song_no", "factors", (-F.col("back")).alias("length")
+    ), "recommend_songs")
+
+    def scored(some: DataFrame) -> DataFrame:
+        pairs = F.broadcast(some.select(F.col("i").alias("with"), "j").distinct())
+        met = songs.join(pairs, "j").select(F.col("with").alias("i"), F.col("j").alias("j"), "song_no", "factors")
+        return some.select("i", "j", "user_no", "factors", "heard").groupBy("i", "j").cogroup(met.groupBy("i", "j")).applyInPandas(
+            lambda one, other: score_blocks(one, other, k), "user_no long, song_no long, score double"
+        )
+
+    first = write_new(scored(listeners.withColumn("j", F.lit(0))), "recommend_songs")
+    reached = first.groupBy("user_no").agg(F.count(F.lit(1)).alias("found"), F.min("score").alias("least"))
+    ranges = songs.where("j > 0").groupBy("j").agg(F.max("length").alias("longest"))  # one row for each block
+    # Scores are single precision, hence the margin.
+    open_still = F.col("least").isNull() | (F.col("length") * F.col("longest") * 1.0001 >= F.col("least"))
+    further = listeners.join(reached.where(F.col("found") >= k), "user_no", "left").join(F.broadcast(ranges), open_still)
+    best = Window.partitionBy("user_no").orderBy(F.desc("score"), "song_no")
+    found = first.unionByName(scored(further))
+    return found.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
 
 
 def build_recommendations(counts: DataFrame, k: int = 10, seed: int = 17) -> DataFrame:
@@ -71,21 +116,7 @@ def build_recommendations(counts: DataFrame, k: int = 10, seed: int = 17) -> Dat
 
     heard = rated.groupBy("user_no").agg(F.sort_array(F.collect_set("song_no")).alias("heard"))
     listeners = model.userFactors.toDF("user_no", "factors").join(heard, "user_no")
-    items = model.itemFactors.toDF("song_no", "factors")
-    blocks = [-(-listeners.count() // LISTENERS_PER_BLOCK), -(-items.count() // SONGS_PER_BLOCK)]
-    place = [F.pmod(F.col(c), F.lit(n)).cast("int") for c, n in zip(("user_no", "song_no"), blocks, strict=True)]
-    every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in blocks]
-    left = listeners.select(place[0].alias("i"), every[1].alias("j"), "user_no", "factors", "heard")
-    right = items.select(every[0].alias("i"), place[1].alias("j"), "song_no", "factors")
-
-    def score(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
-        return score_blocks(one, other, k)
-
-    found = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInPandas(
-        score, "user_no long, song_no long, score double"
-    )
-    best = Window.partitionBy("user_no").orderBy(F.desc("score"), "song_no")
-    ranked = found.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    ranked = best_products(listeners, model.itemFactors.toDF("song_no", "factors"), k)
     return ranked.join(users, "user_no").join(songs, "song_no").select("user_id", "rank", "song", "artist", "score")
 
 

@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 
+import numpy as np
+
+from cadence.plans.reports import recommend
 from cadence.plans.reports.recommend import build_recommendations, play_counts, recommend_songs
 
 GENRES, SONGS = 4, 30
@@ -44,3 +47,24 @@ def test_every_listener_gets_ranked_unplayed_songs(spark, small_root, odd_root):
 
 def test_nothing_played_gives_no_rows(spark):
     assert build_recommendations(spark.createDataFrame([], "user_id string, song string, artist string, plays long")).collect() == []
+
+
+def test_songs_with_short_vectors_are_left_out_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "SONGS_PER_BLOCK", 20)
+    monkeypatch.setattr(recommend, "LISTENERS_PER_BLOCK", 7)
+    rng = np.random.default_rng(3)
+    users = rng.normal(size=(15, 4)).astype("float32")
+    songs = (rng.normal(size=(90, 4)) * rng.exponential(size=(90, 1))).astype("float32")
+    heard = [sorted({*rng.integers(0, 90, 12).tolist()}) for _ in users]
+    heard[0] = list(range(85))  # fewer songs are left than asked for
+    listeners = spark.createDataFrame(
+        [(i, u.tolist(), h) for i, (u, h) in enumerate(zip(users, heard, strict=True))],
+        "user_no int, factors array<float>, heard array<long>",
+    )
+    items = spark.createDataFrame([(i, s.tolist()) for i, s in enumerate(songs)], "song_no int, factors array<float>")
+    found = {(r["user_no"], r["rank"]): r["song_no"] for r in recommend.best_products(listeners, items, 6).collect()}
+    want = {}
+    for i, u in enumerate(users):
+        new = [s for s in np.argsort(-(songs @ u), kind="stable").tolist() if s not in heard[i]]
+        want |= {(i, rank): s for rank, s in enumerate(new[:6], 1)}
+    assert found == want
