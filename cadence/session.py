@@ -7,6 +7,11 @@ statistics: it turns a small join side into a broadcast only when the measured
 size is under the threshold, coalesces small shuffle partitions and splits
 skewed ones.  Skew matters here: a single listener or song can carry a large
 share of all events.
+
+Logs take some thirty times their Parquet size in a task's memory, so they are
+read in small splits, and shuffles start with many partitions, which adaptive
+execution joins up to its advisory size.  A task then holds the same amount of
+data however long the log is.  Settings that the session already has are kept.
 """
 
 from __future__ import annotations
@@ -20,6 +25,9 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "600",
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from cadence.plans import lookup, relational, reports, validation, warehouse
+from cadence.session import configure
 
 QUERIES = [
     relational.relational_songs, relational.relational_users, lookup.lookup_user_library,
@@ -27,13 +28,23 @@ def _same(a, b) -> bool:
 
 @pytest.mark.parametrize("query", QUERIES, ids=[q.__name__ for q in QUERIES])
 def test_same_rows_with_other_partition_counts(spark, odd_root, query):
-    old = spark.conf.get("spark.sql.shuffle.partitions")
+    first = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    old, old_first = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get(first, None)
     results = []
     try:
         for n in ("3", "13"):
             spark.conf.set("spark.sql.shuffle.partitions", n)
+            spark.conf.set(first, n)
             results.append(sorted(map(tuple, query(spark, odd_root).collect()), key=_key))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+        spark.conf.unset(first) if old_first is None else spark.conf.set(first, old_first)
     assert len(results[0]) == len(results[1])
     assert all(_same(a, b) for a, b in zip(*results))
+
+
+def test_logs_are_read_in_small_splits_unless_the_session_says_otherwise(spark):
+    size = "spark.sql.files.maxPartitionBytes"
+    fresh, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(size, "64m")
+    assert configure(fresh).conf.get(size) == "16m" and configure(tuned).conf.get(size) == "64m"
