@@ -1,11 +1,10 @@
 """Dataset writers.
 
-Partitioned writes shuffle on the partition columns plus a small hash salt:
-without the salt every row of one partition value (a busy year, say) would be
-written by a single task; with it, a value is spread over up to ``salt`` tasks
-and files.  The shuffle names its partition count explicitly, so adaptive
-execution does not coalesce it into a few tasks that would then open every
-partition's file one after another.
+Partitioned writes shuffle on the partition columns.  Where one value (a busy
+month, say) can hold a large share of the rows, adaptive execution splits it by
+its measured size, so no writer gets more than it can sort in memory.  Where
+values are many and small, the shuffle names its partition count explicitly:
+joined into a few tasks, they would open every value's file one after another.
 """
 
 from __future__ import annotations
@@ -22,6 +21,13 @@ def _writers(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def _placed(df: DataFrame, by: Sequence[str], salt: int) -> DataFrame:
+    """Rows where their partition is written, in the order of ``by``."""
+    columns = [F.col(c) for c in by]
+    placed = df.hint("rebalance", *columns) if salt > 1 else df.repartition(_writers(df), *columns)
+    return placed.sortWithinPartitions(*by)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet dataset."""
     df.write.mode("overwrite").parquet(path)
@@ -38,26 +44,25 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], salt: int = 1
                       key: str | None = None) -> None:
     """Replace (or append to) a Parquet dataset partitioned by ``by``.
 
-    ``salt`` is the number of tasks (and files) one partition value may be spread
-    over; use more than 1 where a single value can hold a large share of the rows.
+    With a ``salt`` over 1, a value with many rows is spread over as many tasks (and
+    files) as its size asks for; use it where one can hold a large share of the rows.
     ``key`` names a unique id to add.  It is made after the shuffle, right before
     the write, so rows don't move and ids don't repeat when a task runs again.
     """
     by = list(by)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(1, salt)))
-    placed = df.repartition(_writers(df), *[F.col(c) for c in by], spread).sortWithinPartitions(*by)
+    placed = _placed(df, by, salt)
     if key:
         placed = placed.withColumn(key, F.monotonically_increasing_id())
-    placed.write.mode(mode).partitionBy(*by).parquet(path)
+    # Each task moves its own files into place; one after another, that takes long for many small partitions.
+    moved = {"mapreduce.fileoutputcommitter.algorithm.version": "2"} if salt == 1 and mode == "overwrite" else {}
+    placed.write.mode(mode).options(**moved).partitionBy(*by).parquet(path)
 
 
 def write_partitions_dynamic(df: DataFrame, path: str, by: Sequence[str], salt: int = 1) -> None:
     """Replace only the partitions that ``df`` holds rows for; other partitions stay."""
     by = list(by)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(1, salt)))
     (
-        df.repartition(_writers(df), *[F.col(c) for c in by], spread)
-        .sortWithinPartitions(*by)
+        _placed(df, by, salt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)

@@ -6,6 +6,7 @@ import pytest
 
 from cadence.plans import lookup, relational, reports, validation, warehouse
 from cadence.session import configure
+from cadence.sinks.files import write_partitioned
 
 QUERIES = [
     relational.relational_songs, relational.relational_users, lookup.lookup_user_library,
@@ -48,3 +49,9 @@ def test_logs_are_read_in_small_splits_unless_the_session_says_otherwise(spark):
     fresh, tuned = spark.newSession(), spark.newSession()
     tuned.conf.set(size, "64m")
     assert configure(fresh).conf.get(size) == "16m" and configure(tuned).conf.get(size) == "64m"
+
+
+def test_a_small_month_is_stored_in_one_file(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id % 3 AS month", "id AS value")
+    write_partitioned(rows, str(tmp_path / "months"), ["month"], salt=8)
+    assert len(list((tmp_path / "months").glob("month=*/*.parquet"))) == 3
