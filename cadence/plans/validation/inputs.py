@@ -42,7 +42,11 @@ def null_counts(spark: SparkSession, root: str) -> DataFrame:
 def replayed_events(spark: SparkSession, root: str) -> DataFrame:
     """Events recorded at more than one log position with identical content."""
     configure(spark)
-    log = tables.listen_log(spark, root).select(*WIRE_FIELDS, *POSITION).distinct()
+    log = tables.listen_log(spark, root).select(*WIRE_FIELDS, *POSITION)
+    # Equal events have equal hashes, so only events whose hash stands at several positions are compared in full.
+    place = log.select(F.xxhash64(*WIRE_FIELDS).alias("event"), F.struct(*POSITION).alias("place"))
+    several = place.groupBy("event").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
+    log = log.join(several, F.xxhash64(*[log[c] for c in WIRE_FIELDS]) == several["event"], "left_semi").distinct()
     groups = log.groupBy(*WIRE_FIELDS).agg(F.count(F.lit(1)).alias("positions")).where(F.col("positions") > 1)
     return groups.select(
         F.col("sessionId").alias("session_id"),

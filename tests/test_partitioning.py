@@ -55,3 +55,9 @@ def test_a_small_month_is_stored_in_one_file(spark, tmp_path):
     rows = spark.range(1000).selectExpr("id % 3 AS month", "id AS value")
     write_partitioned(rows, str(tmp_path / "months"), ["month"], salt=8)
     assert len(list((tmp_path / "months").glob("month=*/*.parquet"))) == 3
+
+
+@pytest.mark.parametrize("query", [validation.repeated_lines, validation.replayed_events])
+def test_only_repeated_rows_are_compared_in_full(spark, small_root, capsys, query):
+    query(spark, small_root).explain()
+    assert "LeftSemi" in capsys.readouterr().out
