@@ -75,8 +75,12 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     log = tables.listen_log(spark, root)
     everything = F.struct(*[F.col(c) for c in log.columns])
+    # Lines delivered once are the most by far; only the others are compared in full.
+    again = log.groupBy(*POSITION).count().where("count > 1").toDF("file", "line", "count")
+    same = log["src_file"].eqNullSafe(again["file"]) & log["src_line"].eqNullSafe(again["line"])
     return (
-        log.groupBy(*POSITION)
+        log.join(again, same, "left_semi")
+        .groupBy(*POSITION)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(everything).alias("__variants"))
         .where(F.col("copies") > 1)
         .select(*POSITION, "copies", (F.col("__variants") == 1).alias("identical"))
