@@ -85,7 +85,8 @@ def build_songs_heard_together(log: DataFrame, k: int = 10, paired_songs: int =
     """Per song, the ``k`` songs that share most sessions with it; ties go to the first name.
 
     Songs get numbers in the order of their names, so counting and ranking move only numbers.  Sessions of up to
-    ``paired_songs`` songs pair them all; longer ones are counted as :func:`_long_session_companions` describes.
+    ``paired_songs`` songs pair them all, each pair counted once for both of its songs; longer ones are counted as
+    :func:`_long_session_companions` describes.
     """
     plays = filter_plays(log).where("sessionId is not null and song is not null and artist is not null")
     heard = plays.select("sessionId", "song", "artist").distinct()
@@ -94,8 +95,10 @@ def build_songs_heard_together(log: DataFrame, k: int = 10, paired_songs: int =
     sizes = members.groupBy("sessionId").agg(F.count(F.lit(1)).alias("songs")).where("songs > 1")
     short = members.join(sizes.where(F.col("songs") <= paired_songs), "sessionId", "left_semi")
     others = short.select("sessionId", F.col("id").alias("other"))
-    pairs = short.join(others, "sessionId").where("id != other")
-    counts = pairs.groupBy("id", "other").agg(F.count(F.lit(1)).alias("sessions"))
+    pairs = short.join(others, "sessionId").where("id < other")
+    once = pairs.groupBy("id", "other").agg(F.count(F.lit(1)).alias("sessions"))
+    both = F.array(F.struct("id", "other"), F.struct(F.col("other").alias("id"), F.col("id").alias("other")))
+    counts = once.select(F.inline(both), "sessions")
     long = members.join(sizes.where(F.col("songs") > paired_songs), "sessionId", "left_semi")
     if not long.isEmpty():
         of_song, shared, best = _long_session_companions(long, k)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -64,6 +65,11 @@ def test_songs_heard_together_with_long_sessions(spark, paired_songs):
     assert {tuple(r) for r in build_songs_heard_together(log, 3, paired_songs).collect()} == want
 
 
+def test_each_pair_of_songs_is_counted_once(spark, small_root, capsys):
+    reports.songs_heard_together(spark, small_root).explain()
+    assert re.search(r"id#\d+L < other#\d+L", capsys.readouterr().out)
+
+
 def test_plays_running_at_midnight_count_for_both_days(spark):
     midnight = T0 // 86_400_000 * 86_400_000
     log = [
