@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from cadence.plans.lake import lake_songs
 from cadence.plans.lookup import session_playlist_lookup, song_at_session_item_lookup, song_listeners_lookup
 from cadence.plans.reports import approx_daily_listeners
 from cadence.plans.staging.logs import WAREHOUSE_STAGING
@@ -93,3 +94,11 @@ def test_small_days_are_counted_within_one(spark, tmp_path):
     spark.createDataFrame(rows, "page string, ts long, userId string").write.parquet(str(tmp_path / "listen_log.parquet"))
     found = approx_daily_listeners(spark, str(tmp_path)).collect()
     assert len(found) == 40 and all(abs(r["approx_listeners"] - 99) <= 1 for r in found)
+
+
+def test_lake_songs_keep_an_empty_artist_id(spark, tmp_path):
+    columns = "song_id string, title string, artist_id string, year int, duration double, src_file string, src_line int"
+    spark.createDataFrame([("S1", "Title", "", 0, 1.5, "a.json", 0)], columns).write.parquet(str(tmp_path / "song_catalog.parquet"))
+    found = lake_songs(spark, str(tmp_path), str(tmp_path / "lake")).collect()
+    assert [tuple(r) for r in found] == [("S1", "Title", "", 0, 1.5)]
+    assert len(list((tmp_path / "lake/songs_table").glob("year=0/artist_id=*/*.parquet"))) == 1
