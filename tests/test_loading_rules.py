@@ -6,7 +6,7 @@ from cadence.plans.lake import lake_songs
 from cadence.plans.lookup import session_playlist_lookup, song_at_session_item_lookup, song_listeners_lookup
 from cadence.plans.reports import approx_daily_listeners
 from cadence.plans.staging.logs import WAREHOUSE_STAGING
-from cadence.sinks.files import write_partitioned
+from cadence.sinks.files import write_partitioned, write_small_partitions
 from cadence.sinks.tables import TableSpec, create_tables, insert_select, reset_tables
 from cadence.sources import tables
 from cadence.sources.jsonlines import malformed_lines, stage_lines
@@ -102,3 +102,18 @@ def test_lake_songs_keep_an_empty_artist_id(spark, tmp_path):
     found = lake_songs(spark, str(tmp_path), str(tmp_path / "lake")).collect()
     assert [tuple(r) for r in found] == [("S1", "Title", "", 0, 1.5)]
     assert len(list((tmp_path / "lake/songs_table").glob("year=0/artist_id=*/*.parquet"))) == 1
+
+
+def test_small_partitions_hold_one_file_each(spark, tmp_path):
+    path = str(tmp_path / "songs")
+    odd = ["AR1", "a/b=c%", "é ü", "", None]  # made up to need escaping in folder names
+    rows = [(f"S{i}", odd[i % 5], 2000 + i % 2, float(i)) for i in range(40)]
+    songs = spark.createDataFrame(rows, "song_id string, artist_id string, year bigint, duration double")
+    assert write_small_partitions(songs.limit(7), path, ["year", "artist_id"]) == 7
+    assert write_small_partitions(songs, path, ["year", "artist_id"]) == 40  # replaces the first rows
+    stored = spark.read.schema(songs.schema).parquet(path).select(*songs.columns).collect()
+    assert sorted(map(tuple, stored), key=str) == sorted(((s, a or None, y, d) for s, a, y, d in rows), key=str)
+    folders = [p for p in (tmp_path / "songs").glob("*/*") if p.is_dir()]
+    assert len(folders) == 8 and all(len(list(p.iterdir())) == 1 for p in folders)  # no side files either
+    assert write_small_partitions(songs.limit(0), path, ["year", "artist_id"]) == 0
+    assert not list((tmp_path / "songs").glob("*/*/*"))
