@@ -97,7 +97,8 @@ def test_erased_listeners_leave_no_trace(spark, small_root, tmp_path):
     report = {r["dataset"]: (r["removed"], r["kept"]) for r in erase_listeners(spark, small_root, output=output).collect()}
     log = spark.read.parquet(f"{small_root}/listen_log.parquet")
     rest = log.where("userId != '17'")
-    run_lake(spark.read.parquet(f"{small_root}/song_catalog.parquet"), rest, fresh)
+    songs = run_lake(spark.read.parquet(f"{small_root}/song_catalog.parquet"), rest, fresh)
+    assert songs == spark.read.parquet(f"{fresh}/songs_table").count() == report["songs_table"][1]
     assert report["listen_log"] == (log.count() - rest.count(), rest.count())
     for name in LAKE_DATASETS:
         stored, want = read(output, name), read(fresh, name)
