@@ -139,9 +139,10 @@ def key_violations_report(spark: SparkSession, root: str) -> DataFrame:
     second = F.date_format("start_time", "yyyy-MM-dd HH:mm:ss")
     keys = F.create_map(F.lit("hourly_songplays"), F.col("playid"), F.lit("hourly_time"), second)
     fact_keys = build_songplays(log, catalog).select(F.explode(keys).alias("table_name", "key_value"))
-    repeated = fact_keys.where("key_value is not null").groupBy("table_name", "key_value").agg(
-        F.count(F.lit(1)).alias("row_count")
-    )
+    # Nearly all of these keys differ, so counting them before the shuffle would only hold every key of a split in memory.
+    # Up to 200 partitions are written without sorting them in memory first.
+    placed = fact_keys.where("key_value is not null").repartition(200, "table_name", "key_value")
+    repeated = placed.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("row_count"))
     parts = [
         key_violations(wh_users(events), "warehouse_users", "user_id"),
         key_violations(wh_songs(staged_catalog), "warehouse_songs", "song_id"),

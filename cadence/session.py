@@ -10,7 +10,7 @@ share of all events.
 
 Logs take some thirty times their Parquet size in a task's memory, so they are
 read in small splits, and shuffles start with many partitions, which adaptive
-execution joins up to its advisory size.  A task then holds the same amount of
+execution joins up to its advisory size, 16 MB as well.  A task then holds the same amount of
 data however long the log is.  Settings that the session already has are kept.
 """
 
@@ -25,6 +25,8 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "600",
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "512k",

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from cadence.plans import lookup, relational, reports, validation, warehouse
+from cadence.plans.hourly.refresh import key_violations_report
 from cadence.session import configure
 from cadence.sinks.files import write_partitioned
 
@@ -61,3 +62,9 @@ def test_a_small_month_is_stored_in_one_file(spark, tmp_path):
 def test_only_repeated_rows_are_compared_in_full(spark, small_root, capsys, query):
     query(spark, small_root).explain()
     assert "LeftSemi" in capsys.readouterr().out
+
+
+def test_repeated_keys_are_counted_after_the_shuffle(spark, small_root, capsys):
+    key_violations_report(spark, small_root).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert configure(spark.newSession()).conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
