@@ -25,11 +25,12 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 SLICE_BYTES = 4_000_000  # text encoded at once
 CACHED_WORDS = 300_000
+CACHED_PIECES = 600_000
 CALL_WORDS = 10_000  # the tokenizer's own results take much more room than the ids
 
 # Words of printable ASCII and Latin-1 letters need no normalising but lower case. This is how the vocabulary splits them.
-LATIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-LATIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+LATIN_WORD = "^[!-~À-ÖØ-öø-ÿ]+$"
+LATIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+|\n")
 
 
 def _byte_letters() -> dict[int, int]:
@@ -41,11 +42,23 @@ def _byte_letters() -> dict[int, int]:
 BYTE_LETTERS = _byte_letters()
 
 
+def _picked(flat: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs `which` of `flat`, whose runs end at `ends`, in a row; and where each of them ends there."""
+    sizes = np.diff(ends, prepend=0)[which]
+    ends_there = np.cumsum(sizes)
+    return flat[np.repeat(ends[which] - ends_there, sizes) + np.arange(sizes.sum())], ends_there
+
+
+def _joined(runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(runs), "<u4"), np.cumsum(np.fromiter(map(len, runs), np.int64, len(runs))) // 4
+
+
 class WordEncoder:
     """Token ids of texts whose vocabulary never joins characters across a space or line break.
 
-    Every distinct word of a slice of text is encoded once, by the tokenizer itself; recent words are remembered. Plain
-    Latin words go straight to its merge table and share the ids of equal pieces.
+    Every distinct word of a slice of text is encoded once. Plain Latin words are split into pieces all at once, and new
+    pieces go straight to the tokenizer's merge table; other words go through the tokenizer itself. Recent pieces and
+    other words are remembered.
     """
 
     def __init__(self, path: str):
@@ -54,45 +67,54 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def plain(self, word: str) -> bytes:
-        """Ids of a word that matches :data:`LATIN_WORD`."""
-        found = []
-        for piece in LATIN_PIECES.findall(word.lower()):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_LETTERS))
-                ids = self.pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
-            found.append(ids)
-        return b"".join(found)
-
-    def words(self, words: list[str]) -> list[bytes]:
+        self.pieces: dict[str, bytes] = {"\n": b""}  # ends a word
+
+    def piece(self, piece: str) -> bytes:
+        if not piece.isascii():  # visible ASCII stands for itself
+            piece = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(piece)])
+
+    def plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that match :data:`LATIN_WORD` in a row, and where each word ends."""
+        lines = pc.binary_join(pa.LargeListArray.from_arrays([0, len(words)], words), "\n")[0].as_py() + "\n"
+        pieces = LATIN_PIECES.findall(lines.lower()) if len(words) else []
+        runs = list(map(self.pieces.get, pieces))
+        new = {p for p, run in zip(pieces, runs, strict=True) if run is None}
+        if new:
+            if len(self.pieces) + len(new) > CACHED_PIECES:
+                self.pieces, new = {"\n": b""}, set(pieces) - {"\n"}
+            self.pieces.update((p, self.piece(p)) for p in new)
+            runs = list(map(self.pieces.__getitem__, pieces))
+        ids, ends = _joined(runs)
+        return ids, ends[np.diff(ends, prepend=0) == 0]  # only the end of a word has no ids
+
+    def others(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for any words."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known, new = {}, words
-        if len(self.pieces) > CACHED_WORDS:
-            self.pieces = {}
-        self.known.update((w, self.plain(w)) for w in new if LATIN_WORD.fullmatch(w))
-        new = [w for w in new if w not in self.known]
         for first in range(0, len(new), CALL_WORDS):
             part = new[first : first + CALL_WORDS]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
-        return [self.known[w] for w in words]
+        return _joined([self.known[w] for w in words])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         words = lists.flatten().dictionary_encode()
-        coded = self.words(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        flat, begins = np.frombuffer(b"".join(coded), "<u4"), np.cumsum(sizes) - sizes
-        which = words.indices.to_numpy(zero_copy_only=False)
-        lengths = sizes[which]
-        ends = np.cumsum(lengths)
-        ids = flat[np.repeat(begins[which] - ends + lengths, lengths) + np.arange(lengths.sum())]
+        latin = pc.match_substring_regex(words.dictionary, LATIN_WORD)
+        plain, plain_ends = self.plain(words.dictionary.filter(latin))
+        others, other_ends = self.others(words.dictionary.filter(pc.invert(latin)).to_pylist())
+        # Plain words come first in the row of distinct words.
+        latin = latin.to_numpy(zero_copy_only=False)
+        place = np.where(latin, np.cumsum(latin) - 1, len(plain_ends) + np.cumsum(~latin) - 1)
+        ids, ends = _picked(
+            np.concatenate([plain, others]), np.concatenate([plain_ends, len(plain) + other_ends]),
+            place[words.indices.to_numpy(zero_copy_only=False)],
+        )
         per_text = np.diff(np.concatenate([[0], ends])[np.cumsum(np.concatenate([[0], pc.list_value_length(lists)]))])
         return ids, per_text
 

@@ -7,12 +7,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cadence.llm.byte_pairs import SPLIT_PATTERN, decode_ids, encode_texts, encoding
 from cadence.llm.copies import exact_copies
 from cadence.llm.near_copies import near_copies
-from cadence.llm.packing import packed_pieces
+from cadence.llm.packing import WordEncoder, packed_pieces
 
 WORDS = "the quick brown fox jumps over lazy dogs while seven wizards brew potent été çà 漢字 x1 !".split()
 # Odd rows: null and blank texts, blanks only, a long word, a repeated row, a text without an id.
@@ -94,6 +95,16 @@ def test_empty_tables(spark):
     assert encode_texts(none, f"{tokenizers}/byte_bpe_50k.tiktoken").count() == 0
 
 
+def test_words_share_the_ids_of_equal_pieces():
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    texts = ["Haus, HAUS-haus\nit's 42", "", "é\u0301 Größe größe! \t中文 haus", "  "]  # made up to mix all kinds of words
+    encoder = WordEncoder(path)
+    ids, counts = encoder.encode(pa.array(texts))
+    want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert ids.tolist() == sum(want, []) and counts.tolist() == [len(w) for w in want]
+    assert "haus" in encoder.pieces and "Haus," not in encoder.known
+
+
 def test_packing_holds_every_token_once(spark):
     from tokenizers import Tokenizer
 
