@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.batches import use_small_batches
+
 UNDETERMINED = "und"
 WINDOW_BYTES = 256
 FILTERS = 16  # of each width
@@ -254,6 +256,7 @@ def detect_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
                     names=["doc_id", "lang_pred", "score", "fits"],
                 )
 
+    use_small_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", text.alias("text"), text.rlike(r"\p{L}").alias("lettered"))
     kind = docs.schema["doc_id"].dataType.simpleString()

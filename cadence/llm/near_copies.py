@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.llm.batches import use_small_batches
 from cadence.llm.components import connected
 from cadence.llm.shingles import shingle_sets
 from cadence.llm.stored import stored
@@ -35,6 +36,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 CELLS = 1 << 22  # counters of shingle frequency
 CHUNK = 1 << 12  # counters that travel together
+SENT_CHUNKS = 1 << 7  # in one batch
 PAIRED_DOCS = 24  # documents of one offered shingle that are paired directly; more of them meet at a hub
 BLOCK_DOCS = 2_000 # documents compared all with all in one task
 FILTER_BITS = 1 << 25
@@ -60,11 +62,13 @@ def shingle_frequencies(docs: DataFrame, width: int, cells: int = CELLS) -> Freq
     chunk = min(CHUNK, cells)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, np.int64)
+        total = np.zeros(cells, np.uint32)
         for batch in batches:
             for shingles in shingle_sets(batch.column(0), width):
                 np.add.at(total, (shingles >> np.uint64(20)).astype(np.int64) % cells, 1)
-        yield packed({i: part for i, part in enumerate(total.reshape(-1, chunk)) if part.any()})
+        parts = total.reshape(-1, chunk)
+        for first in range(0, len(parts), SENT_CHUNKS):
+            yield packed({i: parts[i] for i in range(first, min(first + SENT_CHUNKS, len(parts))) if parts[i].any()})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -308,6 +312,7 @@ def near_copies(
     Null, empty and blank texts have no shingles and no links. Rows that repeat a `doc_id` are one document with several
     texts. Rows without `doc_id` take no part and have no component.
     """
+    use_small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     offered = stored(_offered(docs, shingle_frequencies(docs, width, cells), width, percent), "near-copies-offered")
     # Documents with equal sets are one class, named by its smallest id; only that one looks for partners.

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.llm.batches import use_small_batches
 from cadence.llm.stored import stored
 
 SEQUENCE_TOKENS = 4096
@@ -171,6 +172,7 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = S
     `ids`, `doc_tokens`, `sequence_id` and `offset` (place in the sequence). A null or empty text is one end id. Rows
     that repeat are packed as often as they occur.
     """
+    use_small_batches(docs.sparkSession)
     line = stored(token_ids(docs, tokenizer_path), "packing-ids")
     totals = line.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     # One row for each task of the first pass: small enough to number in one task and to send to all.

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.batches import use_small_batches
+
 BASE = {
     # Letters of the names are matched in either case, ASCII only.
     "assign": re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
@@ -132,6 +134,7 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     def clean(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: text if text is None else _without(text, mark))
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("text", clean("text"))
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000  # text hashed at once; temporary arrays take about 40 times this
+SLICE_BYTES = 500_000  # text hashed at once; temporary arrays take about 40 times this
 
 _RATIO = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2^64
 

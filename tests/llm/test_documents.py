@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cadence.llm.byte_pairs import SPLIT_PATTERN, decode_ids, encode_texts, encoding
 from cadence.llm.copies import exact_copies
@@ -87,6 +88,23 @@ def test_near_copies_equal_all_pairs(spark, cells, paired_docs):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == want
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    """However long the texts are, a task hands over a few MB at once; a limit that the session has is kept."""
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    for limit, most in ((None, 5_000_000), ("1m", 1_200_000)):
+        session = spark.newSession()
+        if limit:
+            session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", limit)
+        docs = session.range(0, 200, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("one two "), 10_000).alias("text"))
+        assert {r["component_id"] for r in near_copies(docs).collect()} == {0}
+        found = [r["size"] for r in docs.mapInArrow(sizes, "size long").collect()]
+        assert sum(found) > 16_000_000 and max(found) < most
+
+
 def test_empty_tables(spark):
     none = _docs(spark, [])
     tokenizers = os.environ["TOKENIZER_DIR"]
