@@ -160,3 +160,22 @@ def test_failed_run_leaves_nothing_visible_and_rerun_recovers(spark, small_root,
     assert_same_rows(RelationalStore(spark, target).table("songplays"), sql_text(PKG, "relational_load"), small_root)
     assert_same_rows(RelationalStore(spark, target).table("songs").where("length(title) <= 100"),
                      sql_text(PKG, "relational_songs") + " AND length(title) <= 100", small_root)
+
+
+def test_a_first_load_reads_the_log_once_per_table(spark, small_root, monkeypatch):
+    """Neither looking for rejects nor joins with the still empty store read or move the log again."""
+    import cadence.plans.relational.load as load
+
+    plans = {}
+    write = load._write
+
+    def noted(df, target, name, batch):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, target, name, batch)
+
+    monkeypatch.setattr(load, "_write", noted)
+    catalog, log = _inputs(spark, small_root)
+    run_relational(spark, catalog, log, tempfile.mkdtemp(prefix="cadence-rel-"))
+    assert {name: plans[name].count("Relation [src_file") for name in ("users", "time", "_loaded")} == {"users": 1, "time": 1, "_loaded": 2}
+    assert not any("LeftAnti" in plan for plan in plans.values())
+    assert "firstName" not in plans["rejects"]  # no user was rejected
