@@ -89,19 +89,19 @@ def build_songs_heard_together(log: DataFrame, k: int = 10, paired_songs: int =
     :func:`_long_session_companions` describes.
     """
     plays = filter_plays(log).where("sessionId is not null and song is not null and artist is not null")
-    heard = plays.select("sessionId", "song", "artist").distinct()
-    songs = dense_key(heard.select("song", "artist").distinct(), ["song", "artist"], name="id")
-    members = write_new(heard.join(songs, ["song", "artist"]).select("sessionId", "id"), "heard_together")
-    sizes = members.groupBy("sessionId").agg(F.count(F.lit(1)).alias("songs")).where("songs > 1")
-    short = members.join(sizes.where(F.col("songs") <= paired_songs), "sessionId", "left_semi")
+    songs = dense_key(plays.select("song", "artist").distinct(), ["song", "artist"], name="id")
+    members = write_new(plays.join(songs, ["song", "artist"]).select("sessionId", "id").distinct(), "heard_together")
+    sizes = members.groupBy("sessionId").agg(F.count(F.lit(1)).alias("songs"))
+    long_sessions = sizes.where(F.col("songs") > paired_songs)
+    any_long = not long_sessions.isEmpty()
+    short = members.join(long_sessions, "sessionId", "left_anti") if any_long else members
     others = short.select("sessionId", F.col("id").alias("other"))
     pairs = short.join(others, "sessionId").where("id < other")
     once = pairs.groupBy("id", "other").agg(F.count(F.lit(1)).alias("sessions"))
     both = F.array(F.struct("id", "other"), F.struct(F.col("other").alias("id"), F.col("id").alias("other")))
     counts = once.select(F.inline(both), "sessions")
-    long = members.join(sizes.where(F.col("songs") > paired_songs), "sessionId", "left_semi")
-    if not long.isEmpty():
-        of_song, shared, best = _long_session_companions(long, k)
+    if any_long:
+        of_song, shared, best = _long_session_companions(members.join(long_sessions, "sessionId", "left_semi"), k)
         more = of_song.join(best, "class").select("id", "other", F.lit(0).cast("long").alias("sessions"))
         counts = counts.unionByName(more.where("id != other")).groupBy("id", "other").agg(F.sum("sessions").alias("sessions"))
         counts = counts.join(of_song, "id", "left").join(of_song.toDF("other", "other_class"), "other", "left")

@@ -12,6 +12,7 @@ from cadence.plans import reports, validation
 from cadence.plans.reports.sessions import build_peak_concurrent_plays, build_skipped_songs, build_songs_heard_together
 from cadence.plans.sqltext import sql_text
 from cadence.plans.validation.inputs import build_song_match_suggestions
+from cadence.sinks.files import write_new
 from tests.conftest import assert_same_rows
 from tests.test_handmade import LOG_COLS, T0, _play
 
@@ -70,6 +71,21 @@ def test_each_pair_of_songs_is_counted_once(spark, small_root, capsys):
     assert re.search(r"id#\d+L < other#\d+L", capsys.readouterr().out)
 
 
+def test_sessions_are_compared_by_song_numbers(spark, small_root, monkeypatch):
+    """Names move once, to get their numbers; without very long sessions, pairing needs no session sizes."""
+    written = []
+
+    def noted(df, *parts):
+        written.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write_new(df, *parts)
+
+    monkeypatch.setattr("cadence.plans.reports.sessions.write_new", noted)
+    paired = reports.songs_heard_together(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Aggregate \[(\w+)#\w+, (\w+)#\w+", written[0])[0] == ("sessionId", "id")
+    assert not re.search(r"Aggregate \[sessionId#\w+, song#", written[0])
+    assert "LeftSemi" not in paired and "LeftAnti" not in paired
+
+
 def test_plays_running_at_midnight_count_for_both_days(spark):
     midnight = T0 // 86_400_000 * 86_400_000
     log = [
