@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from cadence.plans.relational import relational_songplays, relational_users
 from cadence.plans.relational.daily import apply_daily_upserts, constraint_violations
 from cadence.plans.relational.export import DERBY_DRIVER, export_relational
-from cadence.plans.relational.load import RelationalStore, relational_load, relational_rejects, run_relational
+from cadence.plans.relational.load import (
+    RelationalStore,
+    create_namespace,
+    namespace_of,
+    publish_batches,
+    relational_load,
+    relational_rejects,
+    run_relational,
+)
 from cadence.plans.sqltext import sql_text
 from cadence.plans.transform import PLAYS_PER_LEVEL_SQL, run_transform
 from cadence.session import input_tag
@@ -179,3 +187,23 @@ def test_a_first_load_reads_the_log_once_per_table(spark, small_root, monkeypatc
     assert {name: plans[name].count("Relation [src_file") for name in ("users", "time", "_loaded")} == {"users": 1, "time": 1, "_loaded": 2}
     assert not any("LeftAnti" in plan for plan in plans.values())
     assert "firstName" not in plans["rejects"]  # no user was rejected
+
+
+def test_publishing_compares_all_tables_at_once(spark, monkeypatch):
+    """The list of loaded files, which grows with every batch, is compared once and not for each table."""
+    target = tempfile.mkdtemp(prefix="cadence-rel-")
+    namespace = namespace_of(target)
+    create_namespace(spark, namespace, target)
+    tables = ("songplays", "songs", "artists", "time", "users")
+    calls = []
+    frame = type(spark.range(0))
+    iterate = frame.toLocalIterator
+    monkeypatch.setattr(frame, "toLocalIterator", lambda self, *args: calls.append(self) or iterate(self, *args))
+    for done, batch in enumerate(("b1", "b2"), 1):
+        spark.sql("SELECT 'log' kind, 'a.json' src_file").write.parquet(f"{target}/_loaded/batch={batch}")
+        publish_batches(spark, namespace, target)
+        publish_batches(spark, namespace, target)  # changes nothing
+        assert len(calls) == 2 * done
+        shown = {t: [r[0] for r in spark.sql(f"SHOW PARTITIONS `{namespace}`.`{t}`").collect()] for t in tables}
+        everything = ["batch=b1", "batch=b2"][:done]
+        assert shown == {t: [f"batch={batch}"] if t == "users" else everything for t in tables}
